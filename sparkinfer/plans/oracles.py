@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each entry is plain SQL over views named after the input tables. The tests
+run it next to the Spark job and compare the rows.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
