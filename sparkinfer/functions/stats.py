@@ -53,12 +53,27 @@ def _horner(x: Column, coefficients: tuple[float, ...]) -> Column:
     return acc
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once and shared by every use.
+
+    Catalyst inlines projected columns into the expressions that use them;
+    a formula that names its argument twenty times would then copy the
+    whole upstream expression twenty times into generated code. A lambda
+    variable is a single evaluated value, whatever the optimizer does.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def normal_upper_tail(z: Column) -> Column:
     """P(Z > z) for a standard normal Z, accurate to about 1e-15 absolute.
 
     NULL in, NULL out. Uses the rational form below |z| = 7.07 and a
     continued fraction beyond it, so small tails keep relative accuracy.
     """
+    return bind(z, _normal_upper_tail)
+
+
+def _normal_upper_tail(z: Column) -> Column:
     a = F.abs(z)
     fraction = a + F.lit(0.65)
     for k in (4.0, 3.0, 2.0, 1.0):

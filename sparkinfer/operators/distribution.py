@@ -46,10 +46,10 @@ def sturges_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     """Counts in about ceil(log2(n) + 1) bins with round edges, per group.
 
     The raw width (max - min)/k is written as c 10^e and rounded up to 1, 2, 5
-    or 10 times 10^e (at c above 1.4, 2.8 and 7). Edges are multiples of the
-    width spanning the data; bins are closed on the right, a value within
-    1e-7 widths of an edge counts as on it, and the minimum joins the first
-    bin. A constant group gives one bin [x, x]. Empty interior bins have
+    or 10 times 10^e (at c above 1.4, 2.8 and 7). Edges are the multiples of
+    the width from floor(min/w) w to ceil(max/w) w; bins are closed on the
+    right, a value within 1e-7 widths of an edge counts as on it, and a
+    minimum on an edge goes to the bin above it. A constant group gives one bin [x, x]. Empty interior bins have
     count 0. Columns: ``*by, bin_lower, bin_upper, count``.
     """
     stats = df.groupBy(*by).agg(
@@ -66,12 +66,15 @@ def sturges_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     layout = (
         stats.withColumn("_const", F.col("_hi") == F.col("_lo"))
         .withColumn("_w", F.when(~F.col("_const"), step * F.pow(F.lit(10.0), e)))
-        .withColumn("_first", F.floor(F.col("_lo") / F.col("_w") + tol).cast("long"))
-        .withColumn("_last", F.ceil(F.col("_hi") / F.col("_w") - tol).cast("long"))
+        .withColumn("_first", F.floor(F.col("_lo") / F.col("_w")).cast("long"))
+        .withColumn("_last", F.ceil(F.col("_hi") / F.col("_w")).cast("long"))
         .withColumn("_last", F.greatest(F.col("_last"), F.col("_first") + F.lit(1)))
     )
     layout_cols = layout.select(*by, "_const", "_w", "_first", "_last", "_lo")
-    idx = F.ceil(F.col(value) / F.col("_w") - tol).cast("long") - F.lit(1)
+    # Closed on the right; the minimum on an edge opens the bin above it.
+    idx = F.when(
+        F.col(value) == F.col("_lo"), F.floor(F.col("_lo") / F.col("_w") + tol)
+    ).otherwise(F.ceil(F.col(value) / F.col("_w") - tol) - F.lit(1)).cast("long")
     binned = (
         df.select(*by, value)
         .join(layout_cols, on=list(by), how="inner")

@@ -65,7 +65,7 @@ def current_polls(polls: DataFrame) -> DataFrame:
     return latest_row_per_key(polls, "poll_id", [F.col("version").desc()])
 
 
-def current_outcomes(outcomes: DataFrame) -> DataFrame:
+def current_outcome_rows(outcomes: DataFrame) -> DataFrame:
     """The latest certification per (contest_id, state), with ``actual_spread``."""
     latest = latest_row_per_key(outcomes, ["contest_id", "state"], [F.col("certified_at").desc()])
     return latest.withColumn(
@@ -181,7 +181,7 @@ def state_estimates_from(polls: DataFrame, contests: DataFrame, outcomes: DataFr
         F.count(F.lit(1)).alias("n"),
     )
     filled = fill_with_group_median(per_state, "sd", "contest_id", "sd_filled")
-    weights = current_outcomes(outcomes).select("contest_id", "state", "weight")
+    weights = current_outcome_rows(outcomes).select("contest_id", "state", "weight")
     return filled.join(weights, on=["contest_id", "state"], how="left").select(
         "contest_id", "state", "avg", "sd", "n", "sd_filled", "weight"
     )
@@ -234,7 +234,7 @@ def state_posteriors_sd_weight_from(est: DataFrame) -> DataFrame:
 
 def unpolled_states_from(est: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Current outcome states of each contest without a state estimate, with their weight."""
-    cur = current_outcomes(outcomes).select("contest_id", "state", "weight")
+    cur = current_outcome_rows(outcomes).select("contest_id", "state", "weight")
     return cur.join(est.select("contest_id", "state"), on=["contest_id", "state"], how="left_anti")
 
 
@@ -303,7 +303,7 @@ def _scored_polls(polls: DataFrame, contests: DataFrame, outcomes: DataFrame) ->
         .withColumn("lower", F.col("spread") - F.lit(Z_975) * F.col("se"))
         .withColumn("upper", F.col("spread") + F.lit(Z_975) * F.col("se"))
     )
-    actual = current_outcomes(outcomes).select("contest_id", "state", "actual_spread")
+    actual = current_outcome_rows(outcomes).select("contest_id", "state", "actual_spread")
     return (
         intervals.join(actual, on=["contest_id", "state"], how="left")
         .withColumn("error", F.col("spread") - F.col("actual_spread"))
@@ -543,7 +543,7 @@ def error_by_region_from(scored: DataFrame, units: DataFrame) -> DataFrame:
 def forecast_scorecard_from(nlp: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The national lead probability scored (Brier) against the certified popular vote."""
     votes = (
-        current_outcomes(outcomes)
+        current_outcome_rows(outcomes)
         .filter(~F.col("state").contains(DISTRICT_MARK))
         .groupBy("contest_id")
         .agg(F.sum("votes_a").alias("votes_a_total"), F.sum("votes_b").alias("votes_b_total"))

@@ -23,6 +23,14 @@ def _totals(rounds: DataFrame, by: list[str]) -> DataFrame:
     return association.outcome_totals(rounds, by, SUCCESSES, TRIALS)
 
 
+def _complete(rounds: DataFrame) -> DataFrame:
+    """Rounds that report all four group counts."""
+    cond = F.lit(True)
+    for c in (*SUCCESSES, *TRIALS):
+        cond = cond & F.col(c).isNotNull()
+    return rounds.filter(cond)
+
+
 def funding_column_sums_from(rounds: DataFrame) -> DataFrame:
     """Sum of every application and award count column, under its own name."""
     cols = columns_matching(rounds, "applications", "awards")
@@ -98,14 +106,14 @@ def funding_association_test_from(rounds: DataFrame) -> DataFrame:
 
 def funding_association_by_discipline_from(rounds: DataFrame) -> DataFrame:
     """The 2x2 test per discipline, names folded for case and surrounding white space."""
-    keyed = rounds.withColumn("discipline_key", trim_fold(F.col("discipline")))
+    keyed = _complete(rounds).withColumn("discipline_key", trim_fold(F.col("discipline")))
     tested = association.association_test(_totals(keyed, ["discipline_key"]))
     return tested.select("discipline_key", *_TEST_COLUMNS)
 
 
 def funding_association_by_funder_year_from(rounds: DataFrame) -> DataFrame:
     """The 2x2 test for every funder and year."""
-    tested = association.association_test(_totals(rounds, ["funder", "year"]))
+    tested = association.association_test(_totals(_complete(rounds), ["funder", "year"]))
     return tested.select("funder", "year", *_TEST_COLUMNS)
 
 
