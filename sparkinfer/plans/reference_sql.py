@@ -613,21 +613,6 @@ SELECT poll_id, contest_id, n_versions, first_version, latest_version, spread_fi
 FROM g
 """
 
-STREAM_DAILY_RELEASE_COUNTS = """
-WITH r AS (
-  SELECT * FROM polls QUALIFY row_number() OVER (PARTITION BY poll_id, version) = 1
-)
-SELECT contest_id,
-       DATE '1970-01-01' + CAST(floor(epoch_us(published_at) / 86400000000) AS INTEGER) AS day,
-       count(*) AS n_releases,
-       count(*) FILTER (WHERE version > 1) AS n_revisions,
-       count(*) FILTER (WHERE epoch_us(published_at)
-                              > (CAST(enddate - DATE '1970-01-01' AS BIGINT) + 14) * 86400000000)
-         AS n_late
-FROM r GROUP BY ALL
-"""
-
-
 # --------------------------------------------------------------------------
 # Grant rounds
 
@@ -741,15 +726,11 @@ SELECT funder, year, {_TEST_COLUMNS} FROM final
 
 BY_QUERY: dict[str, str] = {
     "ingest_poll_releases": INGEST_POLL_RELEASES,
-    "upsert_poll_revisions": INGEST_POLL_RELEASES,
-    "stream_poll_releases": INGEST_POLL_RELEASES,
     "current_outcomes": CURRENT_OUTCOMES,
     "validate_funding_rounds": VALIDATE_FUNDING_ROUNDS,
     "normalize_pollster_names": NORMALIZE_POLLSTER_NAMES,
     "national_lead_probability": NATIONAL_LEAD_PROBABILITY,
-    "stream_national_estimate": NATIONAL_LEAD_PROBABILITY,
     "latest_polls_per_pollster": LATEST_POLLS_PER_POLLSTER,
-    "stream_latest_polls_per_pollster": LATEST_POLLS_PER_POLLSTER,
     "pooled_national_estimate": POOLED_NATIONAL_ESTIMATE,
     "national_posterior_with_bias": NATIONAL_POSTERIOR_WITH_BIAS,
     "state_estimates": STATE_ESTIMATES,
@@ -782,7 +763,6 @@ BY_QUERY: dict[str, str] = {
     "unit_poll_coverage": UNIT_POLL_COVERAGE,
     "poll_validation_summary": POLL_VALIDATION_SUMMARY,
     "poll_revision_changes": POLL_REVISION_CHANGES,
-    "stream_daily_release_counts": STREAM_DAILY_RELEASE_COUNTS,
     "funding_column_sums": FUNDING_COLUMN_SUMS,
     "funding_totals": FUNDING_TOTALS,
     "funding_group_rates": FUNDING_GROUP_RATES,
