@@ -32,15 +32,20 @@ def simulate_totals(
     trials: int = 1000,
     offset: int = 0,
     seed: int = 3,
+    prob: str | None = None,
 ) -> DataFrame:
     """One row per group and trial with the simulated ``total``.
 
     Units with a NULL mean, se or weight take no part. Columns:
-    ``*by, trial, total``.
+    ``*by, trial, total``. With ``prob`` (each unit's probability of being
+    won) every row also carries ``n_units`` and the exact ``expected_total``
+    = offset + sum(weight * prob) of its group, computed in the same
+    aggregate, so a caller needing both reads the units once.
     """
+    extra = [prob] if prob else []
     usable = units.filter(
         F.col(mean).isNotNull() & F.col(se).isNotNull() & F.col(weight).isNotNull()
-    ).select(*by, unit, mean, se, weight)
+    ).select(*by, unit, mean, se, weight, *extra)
     # A fixed partition count: AQE would otherwise coalesce the (small) unit
     # table into one task before the expansion multiplies it by ``trials``.
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,16 +55,25 @@ def simulate_totals(
         mean,
         se,
         weight,
+        *extra,
         F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"),
     )
     draw = F.col(mean) + F.col(se) * keyed_standard_normal(
         F.lit(seed), F.col("trial"), *[F.col(c) for c in by], F.col(unit)
     )
+    aggs = [(F.sum("_won") + F.lit(offset)).cast("long").alias("total")]
+    if prob:
+        aggs += [
+            F.count(F.lit(1)).alias("n_units"),
+            (F.sum(F.col(weight).cast("double") * F.col(prob)) + F.lit(float(offset))).alias(
+                "expected_total"
+            ),
+        ]
     return (
         expanded.withColumn("_won", F.when(draw > 0, F.col(weight)).otherwise(F.lit(0)))
         .groupBy(*by, "trial")
-        .agg((F.sum("_won") + F.lit(offset)).cast("long").alias("total"))
-        .select(*by, F.col("trial").cast("int").alias("trial"), "total")
+        .agg(*aggs)
+        .select(*by, F.col("trial").cast("int").alias("trial"), "total", *[a for a in ("n_units", "expected_total") if prob])
     )
 
 

@@ -266,21 +266,24 @@ def electoral_total_distribution_from(post: DataFrame) -> DataFrame:
 
 def win_probability_from(post: DataFrame, contests: DataFrame) -> DataFrame:
     """Per contest: states used, exact expected total and simulated P(total >= votes_to_win)."""
-    usable = _simulated_states(post)
-    expected = forecast.expected_total(
-        usable, ["contest_id"], "p_carry", "weight", offset=UNPOLLED_OFFSET
+    # One pass over the states: the exact expected total and the state count
+    # ride along in the per-trial aggregate of the simulation.
+    totals = forecast.simulate_totals(
+        _simulated_states(post), ["contest_id"], "state", "posterior_mean", "posterior_se",
+        "weight", trials=SIM_TRIALS, offset=UNPOLLED_OFFSET, seed=SIM_SEED, prob="p_carry",
     )
-    totals = electoral_total_distribution_from(usable)
     line = bounded_broadcast(
         contests.select("contest_id", (F.col("votes_to_win") - F.lit(1)).alias("_line")),
         MAX_BROADCAST_ROWS,
     )
-    wins = forecast.exceedance_share(totals.join(line, on="contest_id"), ["contest_id"], "_line")
-    return expected.join(wins, on="contest_id", how="inner").select(
-        "contest_id",
-        F.col("n_units").alias("n_states"),
-        "expected_total",
-        F.col("share").alias("win_probability"),
+    return (
+        totals.join(line, on="contest_id")
+        .groupBy("contest_id")
+        .agg(
+            F.max("n_units").alias("n_states"),
+            F.avg("expected_total").alias("expected_total"),
+            F.avg((F.col("total") > F.col("_line")).cast("double")).alias("win_probability"),
+        )
     )
 
 
