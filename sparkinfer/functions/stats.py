@@ -89,15 +89,29 @@ def _normal_upper_tail(z: Column) -> Column:
     ).otherwise(F.lit(1.0)) * q
 
 
+# From this many degrees of freedom on, the two-sided t tail uses Hill's
+# asymptotic expansion; below it, the exact finite series.
+T_SERIES_MAX_DOF = 100
+
+
 def student_t_two_sided(t: Column, dof: Column) -> Column:
     """P(|T| > |t|) for Student's T with integer ``dof`` >= 1 degrees of freedom.
 
-    Exact finite series of Abramowitz and Stegun 26.7.3-4, evaluated in nested
-    form with a higher-order ``aggregate`` over ``sequence``. The cost is
-    O(dof) per row, so over a table of groups it is linear in the rows the
-    groups were built from.
+    Below ``T_SERIES_MAX_DOF`` it is the exact finite series of Abramowitz and
+    Stegun 26.7.3-4, evaluated in nested form with a higher-order
+    ``aggregate`` over ``sequence``. From there on it is the normal-tail
+    expansion of Hill (1970), "Algorithm 395: Student's t-distribution",
+    whose error there is below 1e-14. The cost per row is thus bounded
+    however many rows a group was built from.
     """
     v = dof.cast("long")
+    return F.when(
+        (v >= 1) & t.isNotNull(),
+        F.when(v < F.lit(T_SERIES_MAX_DOF), _t_series(t, v)).otherwise(_t_hill(t, v)),
+    )
+
+
+def _t_series(t: Column, v: Column) -> Column:
     theta = F.atan(F.abs(t) / F.sqrt(v.cast("double")))
     c2 = F.pow(F.cos(theta), 2)
     r = (v % 2).cast("double")
@@ -121,7 +135,22 @@ def student_t_two_sided(t: Column, dof: Column) -> Column:
         .when(r == 1, two_over_pi * (theta + sin_t * cos_t * series))
         .otherwise(sin_t * series)
     )
-    return F.when((v >= 1) & t.isNotNull(), F.greatest(F.lit(0.0), F.lit(1.0) - inside))
+    return F.greatest(F.lit(0.0), F.lit(1.0) - inside)
+
+
+def _t_hill(t: Column, v: Column) -> Column:
+    n = v.cast("double")
+    a = n - F.lit(0.5)
+    b = F.lit(48.0) * a * a
+
+    def tail(y: Column) -> Column:
+        poly = (((F.lit(-0.4) * y - F.lit(3.3)) * y - F.lit(24.0)) * y - F.lit(85.5)) / (
+            F.lit(0.8) * y * y + F.lit(100.0) + b
+        )
+        z = ((poly + y + F.lit(3.0)) / b + F.lit(1.0)) * F.sqrt(y)
+        return F.lit(2.0) * normal_upper_tail(z)
+
+    return bind(a * F.log1p(t * t / n), tail)
 
 
 def keyed_standard_normal(*keys: Column) -> Column:

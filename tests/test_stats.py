@@ -44,13 +44,26 @@ def _t_tail_by_integration(t: float, v: int) -> float:
     return 1.0 - 2.0 * inner
 
 
-@pytest.mark.parametrize("t,v", [(2.0, 1), (2.0, 2), (2.0, 3), (-1.3, 4), (0.5, 7), (3.1, 30), (2.0, 101)])
+@pytest.mark.parametrize(
+    "t,v",
+    [
+        (2.0, 1), (2.0, 2), (2.0, 3), (-1.3, 4), (0.5, 7), (3.1, 30), (2.0, 99), (2.0, 100),
+        (2.0, 101), (-0.7, 640), (4.5, 5000), (1.1, 10**6),
+    ],
+)
 def test_student_t_tail_matches_integration(spark, t, v):
     df = spark.createDataFrame([(t, v)], "t double, v long")
     got = df.select(student_t_two_sided(F.col("t"), F.col("v"))).first()[0]
     assert abs(got - _t_tail_by_integration(t, v)) < 1e-9
 
 
+def test_student_t_huge_dof_is_the_normal_tail(spark):
+    df = spark.createDataFrame([(1.5, 10**12), (0.0, 10**12)], "t double, v long")
+    got = [r[0] for r in df.select(student_t_two_sided(F.col("t"), F.col("v"))).collect()]
+    assert got[0] == pytest.approx(math.erfc(1.5 / math.sqrt(2.0)), abs=1e-12)
+    assert got[1] == pytest.approx(1.0, abs=1e-15)
+
+
 def test_student_t_known_value(spark):
     df = spark.createDataFrame([(2.0, 3)], "t double, v long")
     got = df.select(student_t_two_sided(F.col("t"), F.col("v"))).first()[0]
