@@ -151,3 +151,53 @@ def dispersion_check(
         )
         .drop("_min_size")
     )
+
+
+def house_effects(
+    df: DataFrame, value: str, cell: Sequence[str], source: str, by: Sequence[str]
+) -> DataFrame:
+    """Each source's average lean against the other sources measuring the same cell.
+
+    A *cell* (such as contest, state and week) is a set of readings of the same
+    quantity. In every cell a source's mean ``value`` is compared with the
+    mean of the *other* sources' rows there (leave-one-source-out, so a source
+    that dominates a cell does not set its own baseline); cells without other
+    sources are skipped. Per ``by`` group (which must be part of ``cell``)
+    and source: ``n_cells``, ``n_rows`` (the source's rows in those cells),
+    ``house_effect`` = the row-weighted mean of the differences, and
+    ``se`` = sqrt(weighted variance of the differences / (n_cells - 1)),
+    NULL for a single cell.
+    Rows with a NULL value, cell key or source are skipped.
+
+    Plan shape: two partial aggregates (per cell and source, then per cell)
+    joined on the cell key, so no rows are paired and a source or cell
+    holding a third of the rows is combined map-side.
+    """
+    keys = list(cell)
+    rows = df.filter(F.col(value).isNotNull() & F.col(source).isNotNull())
+    for k in keys:
+        rows = rows.filter(F.col(k).isNotNull())
+    per_source = rows.groupBy(*keys, source).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")
+    )
+    per_cell = per_source.groupBy(*keys).agg(F.sum("_n").alias("_cn"), F.sum("_s").alias("_cs"))
+    others = F.col("_cn") - F.col("_n")
+    diff = F.col("_s") / F.col("_n") - (F.col("_cs") - F.col("_s")) / others
+    scored = (
+        per_source.join(per_cell, on=keys, how="inner")
+        .filter(others > 0)
+        .select(*by, source, F.col("_n").cast("double").alias("_w"), diff.alias("_d"))
+    )
+    agg = scored.groupBy(*by, source).agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.sum("_w").cast("long").alias("n_rows"),
+        (F.sum(F.col("_w") * F.col("_d")) / F.sum("_w")).alias("house_effect"),
+        F.sum(F.col("_w") * F.col("_d") * F.col("_d")).alias("_sdd"),
+        F.sum("_w").alias("_sw"),
+    )
+    var = F.greatest(
+        F.col("_sdd") / F.col("_sw") - F.col("house_effect") * F.col("house_effect"), F.lit(0.0)
+    )
+    k = F.col("n_cells").cast("double")
+    se = F.when(k > 1, F.sqrt(var / (k - F.lit(1.0))))
+    return agg.select(*by, source, "n_cells", "n_rows", "house_effect", se.alias("se"))

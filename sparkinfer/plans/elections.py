@@ -690,6 +690,30 @@ def candidate_share_trends_from(polls: DataFrame, contests: DataFrame) -> DataFr
     return fits.select("contest_id", "candidate", "level", "point", "x0", "fit")
 
 
+# --------------------------------------------------------------------------
+# House effects
+
+
+def pollster_house_effects_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+    """Per contest and source (pollster_id): how far its polls lean from other sources'.
+
+    Current polls with a spread and a unit, any grade and date. A cell is a
+    contest, unit (exact state text, national included) and week before the
+    election (``floor((election_date - enddate) / 7)``). In each cell the
+    source's mean spread is compared with the mean of the other sources'
+    polls there; ``house_effect`` is the poll-weighted mean of those
+    differences (positive: the source favours candidate a).
+    """
+    base = _current_with_contest(polls, contests).filter(
+        F.col("spread").isNotNull() & F.col("state").isNotNull()
+    )
+    weeks = F.floor(F.datediff(F.col("election_date"), F.col("enddate")) / F.lit(7)).cast("long")
+    return estimate.house_effects(
+        base.withColumn("week", weeks), "spread", ["contest_id", "state", "week"], "pollster_id",
+        ["contest_id"],
+    )
+
+
 # --------------------------------------------------------------------------
 # Coverage of units and feed quality
 
@@ -914,3 +938,7 @@ def candidate_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_poll_coverage_from(*_pc(spark, data_dir), _t(spark, data_dir, "units"))
+
+
+def pollster_house_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pollster_house_effects_from(*_pc(spark, data_dir))

@@ -526,6 +526,31 @@ LEFT JOIN counts k ON k.contest_id = c.contest_id AND k.state = u.state
 # Feeds
 
 
+POLLSTER_HOUSE_EFFECTS = f"""
+WITH {_CUR},
+src AS (
+  SELECT contest_id, state, CAST(floor((election_date - enddate) / 7.0e0) AS BIGINT) AS week,
+         pollster_id, count(*) AS n, sum(spread) AS s
+  FROM cp WHERE spread IS NOT NULL AND state IS NOT NULL AND pollster_id IS NOT NULL
+  GROUP BY ALL
+),
+cell AS (SELECT contest_id, state, week, sum(n) AS cn, sum(s) AS cs FROM src GROUP BY ALL),
+d AS (
+  SELECT contest_id, pollster_id, CAST(n AS DOUBLE) AS w, s / n - (cs - s) / (cn - n) AS d
+  FROM src JOIN cell USING (contest_id, state, week) WHERE cn - n > 0
+),
+g AS (
+  SELECT contest_id, pollster_id, count(*) AS n_cells, CAST(sum(w) AS BIGINT) AS n_rows,
+         sum(w * d) / sum(w) AS house_effect, sum(w * d * d) AS sdd, sum(w) AS sw
+  FROM d GROUP BY ALL
+)
+SELECT contest_id, pollster_id, n_cells, n_rows, house_effect,
+       CASE WHEN n_cells > 1
+            THEN sqrt(greatest(sdd / sw - house_effect * house_effect, 0.0e0) / (n_cells - 1))
+       END AS se
+FROM g
+"""
+
 _VALID = """
   state IS NOT NULL AND share_a IS NOT NULL AND share_b IS NOT NULL
   AND samplesize IS NOT NULL AND samplesize > 0
@@ -761,6 +786,7 @@ BY_QUERY: dict[str, str] = {
     "active_national_pollsters": ACTIVE_NATIONAL_POLLSTERS,
     "candidate_shares_long": CANDIDATE_SHARES_LONG,
     "unit_poll_coverage": UNIT_POLL_COVERAGE,
+    "pollster_house_effects": POLLSTER_HOUSE_EFFECTS,
     "poll_validation_summary": POLL_VALIDATION_SUMMARY,
     "poll_revision_changes": POLL_REVISION_CHANGES,
     "funding_column_sums": FUNDING_COLUMN_SUMS,

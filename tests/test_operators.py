@@ -187,3 +187,51 @@ def test_simulated_totals_match_exact_distribution(spark):
             p_exact = sum(p for t, p in exact.items() if t > line)
             p_sim = sum(1 for t in sims if t > line) / len(sims)
             assert abs(p_sim - p_exact) <= 0.06
+
+
+def _house_effects_bruteforce(rows):
+    """(group, source) -> (n_cells, n_rows, effect, se) by looping over cells."""
+    cells = {}
+    for g, cell, src, v in rows:
+        if v is None or src is None or cell is None:
+            continue
+        cells.setdefault((g, cell), {}).setdefault(src, []).append(v)
+    diffs = {}
+    for (g, _), by_src in cells.items():
+        for src, vals in by_src.items():
+            other = [x for s, xs in by_src.items() if s != src for x in xs]
+            if other:
+                d = sum(vals) / len(vals) - sum(other) / len(other)
+                diffs.setdefault((g, src), []).append((len(vals), d))
+    out = {}
+    for key, wd in diffs.items():
+        sw = sum(w for w, _ in wd)
+        mean = sum(w * d for w, d in wd) / sw
+        var = max(sum(w * d * d for w, d in wd) / sw - mean * mean, 0.0)
+        k = len(wd)
+        out[key] = (k, int(sw), mean, math.sqrt(var / (k - 1)) if k > 1 else None)
+    return out
+
+
+def test_house_effects_match_bruteforce_and_find_a_planted_lean(spark):
+    rnd = random.Random(11)
+    rows = []
+    for g in ("c1", "c2"):
+        for cell in range(30):
+            truth = rnd.gauss(0, 0.05)
+            for src, lean in (("even", 0.0), ("leans_a", 0.04), ("other", 0.0)):
+                for _ in range(rnd.randrange(0, 4)):
+                    rows.append((g, cell, src, truth + lean + rnd.gauss(0, 0.01)))
+    # Odd rows: a cell only one source measured, NULL value, NULL source, NULL cell.
+    rows += [("c1", 99, "even", 0.3), ("c1", 1, "even", None), ("c1", 1, None, 0.2), ("c2", None, "other", 0.1)]
+    df = spark.createDataFrame(rows, "g string, cell int, src string, v double")
+    got = {(r["g"], r["src"]): r for r in estimate.house_effects(df, "v", ["g", "cell"], "src", ["g"]).collect()}
+    expected = _house_effects_bruteforce(rows)
+    assert set(got) == set(expected)
+    for key, (k, n, mean, se) in expected.items():
+        r = got[key]
+        assert (r["n_cells"], r["n_rows"]) == (k, n)
+        assert r["house_effect"] == pytest.approx(mean, abs=1e-12)
+        assert _close(r["se"], se)
+    for g in ("c1", "c2"):
+        assert got[(g, "leans_a")]["house_effect"] == pytest.approx(0.04, abs=0.01)
