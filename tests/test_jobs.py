@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkinfer.plans import elections, feeds
 from sparkinfer.plans.reference_sql import (
@@ -20,6 +21,7 @@ from sparkinfer.plans.reference_sql import (
     STATE_POSTERIORS,
     STATE_POSTERIORS_WITH_BIAS,
 )
+from sparkinfer.sources import releases
 from tests import bruteforce
 from tests.compare import duckdb_rows
 from tests.test_stats import _t_tail_by_integration
@@ -223,7 +225,11 @@ def test_ingest_writes_partitioned_table_and_quarantine(spark, odd_dir, tmp_path
     first = feeds.ingest_poll_releases_into(spark, polls, out).collect()
     again = feeds.ingest_poll_releases_into(spark, polls, out).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert any(p.name.startswith("contest_id=") for p in (tmp_path / "ingest" / "current").iterdir())
+    folders = [p.name for p in (tmp_path / "ingest" / "current").iterdir() if p.is_dir()]
+    assert folders and all(f.startswith("bucket=") for f in folders)
+    assert all(0 <= int(f.split("=")[1]) < releases.BUCKETS for f in folders)
+    stored = spark.read.parquet(f"{out}/current")
+    assert stored.groupBy("contest_id").agg(F.countDistinct("bucket").alias("k")).filter("k > 1").count() == 0
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.filter("size(reasons) = 0").count() == 0
     invalid = polls.filter(
