@@ -2,9 +2,10 @@
 
 Every operator is a lazy ``DataFrame -> DataFrame`` transformation built from
 Spark's own verbs, so Catalyst can prune columns and push filters through it.
-Group-wise selections are written as an aggregate joined back to the rows
-(not as a window over the detail rows): the aggregate combines map-side, so a
-group that holds a third of the table costs no more than any other.
+Group-wise selections either rank with a row limit, which Spark plans as a
+partial ``WindowGroupLimit`` before the shuffle, or aggregate and join back;
+both reduce rows map-side, so a group that holds a third of the table costs
+no more than any other.
 """
 
 from __future__ import annotations
@@ -45,14 +46,18 @@ def rows_at_group_max(df: DataFrame, by: str | Sequence[str], value: str) -> Dat
     """Rows whose ``value`` equals the maximum of their ``by`` group; ties kept.
 
     Rows with a NULL ``value`` never qualify; groups are matched exactly
-    (a NULL group key forms no group).
+    (a NULL group key forms no group). Planned as ``rank() = 1``, which puts
+    a partial ``WindowGroupLimit`` before the shuffle: each map task sends
+    only its own tied-latest rows per group, so a group holding a third of
+    the table moves no more rows than any other, and the input is read once.
     """
     keys = _cols(by)
-    best = df.groupBy(*keys).agg(F.max(value).alias("_best"))
+    usable = F.col(value).isNotNull()
+    for k in keys:
+        usable = usable & F.col(k).isNotNull()
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
     return (
-        df.join(best, on=keys, how="inner")
-        .filter(F.col(value) == F.col("_best"))
-        .drop("_best")
+        df.filter(usable).withColumn("_rank", F.rank().over(w)).filter("_rank = 1").drop("_rank")
     )
 
 
