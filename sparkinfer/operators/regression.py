@@ -8,10 +8,10 @@ event.
 
 Plan shape:
 
-1. The training rows are reduced to their sufficient statistics per origin:
-   the sums of ``x_i * x_j``, ``x_i * y`` and the count. This is the only
-   step that reads all rows, and it is a partially aggregated ``groupBy``, so
-   a single origin holding a third of the rows costs no more than any other.
+1. The rows are reduced to the sufficient statistics of their training rows
+   per origin: the sums of ``x_i * x_j``, ``x_i * y`` and the count. This is
+   a partially aggregated ``groupBy``, so a single origin holding a third of
+   the rows costs no more than any other.
 2. A running sum over the origins (one row per distinct origin, a small
    table) gives each origin the statistics of all earlier ones.
 3. A vectorised NumPy solve of the ridge normal equations over that small
@@ -34,12 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkinfer.operators.relational import bounded_broadcast
-
-# Origins are few (distinct event dates); the coefficient table is broadcast
-# when it has at most this many rows and shuffle-joined otherwise.
-MAX_BROADCAST_ORIGINS = 1_000_000
-
 
 def _terms(features: Sequence[str]) -> list[Column]:
     return [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
@@ -59,43 +53,38 @@ def _complete(features: Sequence[str], *more: str) -> Column:
 
 
 def rolling_origin_coefficients(
-    train: DataFrame,
-    origins: DataFrame,
+    df: DataFrame,
     origin: str,
     features: Sequence[str],
     label: str,
     ridge: float = 1e-4,
     min_train: int = 10,
 ) -> DataFrame:
-    """One coefficient vector per origin of ``origins``, fitted on earlier training rows.
+    """One coefficient vector per origin of ``df``, fitted on the rows of earlier origins.
 
-    ``train`` rows with a NULL or NaN feature or label are skipped. Columns:
-    ``origin, n_train, coef_0`` (intercept) ``, coef_1 .. coef_k`` in the order
-    of ``features``; coefficients are NULL when fewer than ``min_train``
-    earlier rows exist.
+    Rows with a NULL or NaN feature or label do not train (a row with only
+    the label missing is still predicted). Columns: ``origin, n_train,
+    coef_0`` (intercept) ``, coef_1 .. coef_k`` in the order of ``features``;
+    coefficients are NULL when fewer than ``min_train`` earlier rows exist.
     """
     p = len(features) + 1
     xs = _terms(features)
     y = F.col(label).cast("double")
     xx, xy = _stat_names(p)
-    sums = [F.sum(xs[i] * xs[j]).alias(n) for i, j, n in xx]
-    sums += [F.sum(xs[i] * y).alias(n) for i, n in xy]
+    trains = _complete(features, label)
+    # Conditional sums: every origin gets a row, also one with no training rows.
+    sums = [F.sum(F.when(trains, xs[i] * xs[j])).alias(n) for i, j, n in xx]
+    sums += [F.sum(F.when(trains, xs[i] * y)).alias(n) for i, n in xy]
     per_origin = (
-        train.filter(_complete(features, label) & F.col(origin).isNotNull())
+        df.filter(F.col(origin).isNotNull())
         .groupBy(origin)
-        .agg(F.count(F.lit(1)).alias("_n"), *sums)
+        .agg(F.count(F.when(trains, F.lit(1))).alias("_n"), *sums)
     )
     names = ["_n"] + [n for _, _, n in xx] + [n for _, n in xy]
-    every = (
-        origins.select(origin)
-        .filter(F.col(origin).isNotNull())
-        .unionByName(per_origin.select(origin))
-        .distinct()
-    )
     # The running sum runs over one row per distinct origin (for dates, at
     # most one per day), so it fits a single task at any data size.
     earlier = Window.orderBy(origin).rowsBetween(Window.unboundedPreceding, -1)
-    cumulative = every.join(per_origin, on=origin, how="left").select(
+    cumulative = per_origin.select(
         origin,
         *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("double").alias(n) for n in names],
     )
@@ -142,8 +131,10 @@ def apply_coefficients(
 
     The prediction is NULL where a feature is NULL or the origin has no model.
     """
-    coefs = bounded_broadcast(coefficients, MAX_BROADCAST_ORIGINS)
-    joined = rows.join(coefs, on=origin, how="left")
+    # The coefficients are a derived table: counting it up front would run its
+    # whole plan once more, so adaptive execution measures it at run time and
+    # broadcasts it when it is small.
+    joined = rows.join(coefficients, on=origin, how="left")
     pred = F.col("coef_0")
     for i, f in enumerate(features, start=1):
         pred = pred + F.col(f"coef_{i}") * F.col(f).cast("double")
@@ -152,8 +143,7 @@ def apply_coefficients(
 
 
 def rolling_origin_predict(
-    train: DataFrame,
-    rows: DataFrame,
+    df: DataFrame,
     origin: str,
     features: Sequence[str],
     label: str,
@@ -161,6 +151,10 @@ def rolling_origin_predict(
     ridge: float = 1e-4,
     min_train: int = 10,
 ) -> DataFrame:
-    """``rows`` with ``n_train`` and ``out``, each from a model of strictly earlier origins."""
-    coefs = rolling_origin_coefficients(train, rows, origin, features, label, ridge, min_train)
-    return apply_coefficients(rows, coefs, origin, features, out)
+    """``df`` with ``n_train`` and ``out``, each row from a model of strictly earlier origins.
+
+    The rows with a label train the models of later origins; every row, with
+    or without a label, is predicted.
+    """
+    coefs = rolling_origin_coefficients(df, origin, features, label, ridge, min_train)
+    return apply_coefficients(df, coefs, origin, features, out)

@@ -72,7 +72,7 @@ def learned_state_outcome_forecast_from(
     """
     rows = state_poll_features_from(polls, contests, outcomes)
     predicted = rolling_origin_predict(
-        rows, rows, "election_date", FEATURES, "actual_spread", out="predicted_spread",
+        rows, "election_date", FEATURES, "actual_spread", out="predicted_spread",
         ridge=RIDGE, min_train=MIN_TRAIN_ROWS,
     )
     return predicted.select(

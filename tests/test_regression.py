@@ -42,7 +42,7 @@ def test_rolling_origin_matches_a_refit_per_origin(spark):
     rows += [(5, 0.05, 0.02, None), (6, None, 0.1, 0.3), (7, 0.1, 0.1, float("nan"))]
     rows += [rows[0], (40, 0.2, -0.1, None)]
     df = spark.createDataFrame(rows, "day int, x1 double, x2 double, y double")
-    got = rolling_origin_predict(df, df, "day", ["x1", "x2"], "y", ridge=1e-3, min_train=5)
+    got = rolling_origin_predict(df, "day", ["x1", "x2"], "y", ridge=1e-3, min_train=5)
     got = got.select("day", "x1", "x2", "y", "prediction").collect()
     assert len(got) == len(rows)
     expected = _bruteforce(rows, [tuple(r[:4]) for r in got], 1e-3, 5)
@@ -56,7 +56,7 @@ def test_rolling_origin_matches_a_refit_per_origin(spark):
 def test_first_origin_has_no_model_and_counts_grow(spark):
     rows = [(d, float(d), float(-d), 2.0 * d) for d in range(6) for _ in range(3)]
     df = spark.createDataFrame(rows, "day int, x1 double, x2 double, y double")
-    got = rolling_origin_predict(df, df, "day", ["x1", "x2"], "y", min_train=3)
+    got = rolling_origin_predict(df, "day", ["x1", "x2"], "y", min_train=3)
     by_day = {r["day"]: r for r in got.collect()}
     assert by_day[0]["prediction"] is None and by_day[0]["n_train"] == 0
     assert [by_day[d]["n_train"] for d in range(6)] == [0, 3, 6, 9, 12, 15]
