@@ -33,6 +33,7 @@ def simulate_totals(
     offset: int = 0,
     seed: int = 3,
     prob: str | None = None,
+    shared_sd: float = 0.0,
 ) -> DataFrame:
     """One row per group and trial with the simulated ``total``.
 
@@ -41,6 +42,11 @@ def simulate_totals(
     won) every row also carries ``n_units`` and the exact ``expected_total``
     = offset + sum(weight * prob) of its group, computed in the same
     aggregate, so a caller needing both reads the units once.
+
+    With ``shared_sd`` > 0 every trial also draws one error per group,
+    normal(0, shared_sd^2), that moves all of the group's units together
+    (a polling miss common to all states). ``prob`` must then be the
+    probability under the widened sd sqrt(se^2 + shared_sd^2).
     """
     extra = [prob] if prob else []
     usable = units.filter(
@@ -61,6 +67,13 @@ def simulate_totals(
     draw = F.col(mean) + F.col(se) * keyed_standard_normal(
         F.lit(seed), F.col("trial"), *[F.col(c) for c in by], F.col(unit)
     )
+    if shared_sd > 0:
+        # Keyed by (seed, -1, trial, group): a different key layout from the
+        # units' draws, and the same value for every unit of a group's trial.
+        shared = keyed_standard_normal(
+            F.lit(seed), F.lit(-1), F.col("trial"), *[F.col(c) for c in by]
+        )
+        draw = draw + F.lit(float(shared_sd)) * shared
     aggs = [(F.sum("_won") + F.lit(offset)).cast("long").alias("total")]
     if prob:
         aggs += [

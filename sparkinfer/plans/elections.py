@@ -45,6 +45,8 @@ DISTRICT_MARK = "CD"
 # Weight of units never polled that the forecasts add to candidate a's total.
 UNPOLLED_OFFSET = 7
 SIM_TRIALS = 1000
+# Sd of the polling error all states of a contest share in one trial.
+SHARED_ERROR_SD = 0.03
 SIM_SEED = 3
 MIN_SCORED = 5
 MIN_ACTIVE = 10
@@ -264,13 +266,29 @@ def electoral_total_distribution_from(post: DataFrame) -> DataFrame:
     )
 
 
-def win_probability_from(post: DataFrame, contests: DataFrame) -> DataFrame:
-    """Per contest: states used, exact expected total and simulated P(total >= votes_to_win)."""
+def win_probability_from(post: DataFrame, contests: DataFrame, shared_sd: float = 0.0) -> DataFrame:
+    """Per contest: states used, exact expected total and simulated P(total >= votes_to_win).
+
+    With ``shared_sd`` each trial adds one normal(0, shared_sd^2) error to
+    every state of the contest, so states miss together; the exact expected
+    total then uses each state's probability under the widened sd.
+    """
+    usable = _simulated_states(post)
+    prob = "p_carry"
+    if shared_sd > 0:
+        widened = F.sqrt(
+            F.col("posterior_se") * F.col("posterior_se") + F.lit(shared_sd * shared_sd)
+        )
+        usable = estimate.with_probability_above(
+            usable.withColumn("_se_shared", widened), "_p_shared", se="_se_shared"
+        )
+        prob = "_p_shared"
     # One pass over the states: the exact expected total and the state count
     # ride along in the per-trial aggregate of the simulation.
     totals = forecast.simulate_totals(
-        _simulated_states(post), ["contest_id"], "state", "posterior_mean", "posterior_se",
-        "weight", trials=SIM_TRIALS, offset=UNPOLLED_OFFSET, seed=SIM_SEED, prob="p_carry",
+        usable, ["contest_id"], "state", "posterior_mean", "posterior_se",
+        "weight", trials=SIM_TRIALS, offset=UNPOLLED_OFFSET, seed=SIM_SEED, prob=prob,
+        shared_sd=shared_sd,
     )
     line = bounded_broadcast(
         contests.select("contest_id", (F.col("votes_to_win") - F.lit(1)).alias("_line")),
@@ -714,6 +732,32 @@ def pollster_house_effects_from(polls: DataFrame, contests: DataFrame) -> DataFr
     )
 
 
+def pollster_house_effects_overall_from(
+    polls: DataFrame, contests: DataFrame, pollsters: DataFrame
+) -> DataFrame:
+    """Per source across all contests: its pooled lean and how much it varies.
+
+    ``house_effect`` pools the per-contest effects weighted by the source's
+    rows in compared cells (the same as pooling all its cells at once);
+    ``sd_between_contests`` is the sample sd of the per-contest effects
+    (NULL for one contest). ``name`` is the canonical source name.
+    """
+    per_contest = pollster_house_effects_from(polls, contests)
+    pooled = per_contest.groupBy("pollster_id").agg(
+        F.count(F.lit(1)).alias("n_contests"),
+        F.sum("n_rows").alias("n_rows"),
+        (
+            F.sum(F.col("n_rows").cast("double") * F.col("house_effect"))
+            / F.sum("n_rows").cast("double")
+        ).alias("house_effect"),
+        F.stddev_samp("house_effect").alias("sd_between_contests"),
+    )
+    names = bounded_broadcast(pollsters.select("pollster_id", "name"), MAX_BROADCAST_ROWS)
+    return pooled.join(names, on="pollster_id", how="left").select(
+        "pollster_id", "name", "n_contests", "n_rows", "house_effect", "sd_between_contests"
+    )
+
+
 # --------------------------------------------------------------------------
 # Coverage of units and feed quality
 
@@ -942,3 +986,14 @@ def unit_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollster_house_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return pollster_house_effects_from(*_pc(spark, data_dir))
+
+
+def pollster_house_effects_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pollster_house_effects_overall_from(*_pc(spark, data_dir), _t(spark, data_dir, "pollsters"))
+
+
+def state_win_probability_shared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return win_probability_from(
+        state_posteriors(spark, data_dir), _t(spark, data_dir, "contests"),
+        shared_sd=SHARED_ERROR_SD,
+    )

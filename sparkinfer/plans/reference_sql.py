@@ -551,6 +551,18 @@ SELECT contest_id, pollster_id, n_cells, n_rows, house_effect,
 FROM g
 """
 
+POLLSTER_HOUSE_EFFECTS_OVERALL = f"""
+WITH per_contest AS ({POLLSTER_HOUSE_EFFECTS}),
+pooled AS (
+  SELECT pollster_id, count(*) AS n_contests, CAST(sum(n_rows) AS BIGINT) AS n_rows,
+         sum(CAST(n_rows AS DOUBLE) * house_effect) / CAST(sum(n_rows) AS DOUBLE) AS house_effect,
+         stddev_samp(house_effect) AS sd_between_contests
+  FROM per_contest GROUP BY pollster_id
+)
+SELECT p.pollster_id, s.name, p.n_contests, p.n_rows, p.house_effect, p.sd_between_contests
+FROM pooled p LEFT JOIN pollsters s USING (pollster_id)
+"""
+
 _VALID = """
   state IS NOT NULL AND share_a IS NOT NULL AND share_b IS NOT NULL
   AND samplesize IS NOT NULL AND samplesize > 0
@@ -787,6 +799,7 @@ BY_QUERY: dict[str, str] = {
     "candidate_shares_long": CANDIDATE_SHARES_LONG,
     "unit_poll_coverage": UNIT_POLL_COVERAGE,
     "pollster_house_effects": POLLSTER_HOUSE_EFFECTS,
+    "pollster_house_effects_overall": POLLSTER_HOUSE_EFFECTS_OVERALL,
     "poll_validation_summary": POLL_VALIDATION_SUMMARY,
     "poll_revision_changes": POLL_REVISION_CHANGES,
     "funding_column_sums": FUNDING_COLUMN_SUMS,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,34 @@ def test_state_win_probability_with_bias(spark, medium_dir):
     _win_check(spark, medium_dir, elections.state_win_probability_with_bias, STATE_POSTERIORS_WITH_BIAS)
 
 
+def test_state_win_probability_shared_error(spark, medium_dir):
+    states = defaultdict(list)
+    for r in _rows(medium_dir, STATE_POSTERIORS):
+        if r["posterior_se"] is not None and r["weight"] is not None:
+            states[r["contest_id"]].append(r)
+    line = {r["contest_id"]: r["votes_to_win"] for r in _rows(medium_dir, "SELECT * FROM contests")}
+    got = {r["contest_id"]: r for r in elections.state_win_probability_shared_error(spark, medium_dir).collect()}
+    assert set(got) == set(states)
+    shared = elections.SHARED_ERROR_SD
+    nodes, node_weights = np.polynomial.hermite_e.hermegauss(40)
+    node_weights = node_weights / node_weights.sum()
+    for c, us in states.items():
+        def p_won(u, e=0.0, widen=0.0):
+            sd = math.sqrt(u["posterior_se"] ** 2 + widen**2)
+            if sd == 0:
+                return 1.0 if u["posterior_mean"] + e > 0 else 0.0
+            return 0.5 * math.erfc(-((u["posterior_mean"] + e) / sd) / math.sqrt(2))
+
+        expected = 7 + sum(u["weight"] * p_won(u, widen=shared) for u in us)
+        assert got[c]["n_states"] == len(us)
+        assert got[c]["expected_total"] == pytest.approx(expected, rel=1e-9)
+        exact = 0.0
+        for e, q in zip(nodes * shared, node_weights):
+            dist = bruteforce.total_distribution([p_won(u, e) for u in us], [u["weight"] for u in us], 7)
+            exact += q * sum(p for t, p in dist.items() if t > line[c] - 1)
+        assert abs(got[c]["win_probability"] - exact) <= 0.05
+
+
 def test_electoral_total_distribution(spark, medium_dir):
     states = defaultdict(list)
     for r in _rows(medium_dir, STATE_POSTERIORS):

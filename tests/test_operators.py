@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +190,48 @@ def test_simulated_totals_match_exact_distribution(spark):
             assert abs(p_sim - p_exact) <= 0.06
 
 
+def test_shared_error_totals_match_the_exact_mixture(spark):
+    rnd = random.Random(23)
+    units = [
+        (c, f"s{s}", rnd.uniform(-0.04, 0.04), rnd.uniform(0.005, 0.02), rnd.randint(3, 30))
+        for c in range(2)
+        for s in range(10)
+    ]
+    df = spark.createDataFrame(units, "contest long, unit string, m double, se double, w long")
+    shared = 0.03
+    totals = forecast.simulate_totals(
+        df, ["contest"], "unit", "m", "se", "w", trials=3000, offset=7, seed=9, shared_sd=shared
+    )
+    again = forecast.simulate_totals(
+        df.repartition(4), ["contest"], "unit", "m", "se", "w", trials=3000, offset=7, seed=9,
+        shared_sd=shared,
+    )
+    assert totals.exceptAll(again).count() == 0
+    independent = forecast.simulate_totals(
+        df, ["contest"], "unit", "m", "se", "w", trials=3000, offset=7, seed=9
+    )
+    rows, rows_ind = totals.collect(), independent.collect()
+    nodes, node_weights = np.polynomial.hermite_e.hermegauss(60)
+    node_weights = node_weights / node_weights.sum()
+    for contest in range(2):
+        us = [u for u in units if u[0] == contest]
+        exact = {}
+        for e, q in zip(nodes * shared, node_weights):
+            probs = [0.5 * math.erfc(-((m + e) / se) / math.sqrt(2)) for _, _, m, se, _ in us]
+            for t, p in bruteforce.total_distribution(probs, [u[4] for u in us], 7).items():
+                exact[t] = exact.get(t, 0.0) + q * p
+        sims = [r["total"] for r in rows if r["contest"] == contest]
+        mean = sum(t * p for t, p in exact.items())
+        var = sum((t - mean) ** 2 * p for t, p in exact.items())
+        assert abs(sum(sims) / len(sims) - mean) <= 4 * math.sqrt(var / len(sims))
+        for line in (mean - 20, mean, mean + 20):
+            p_exact = sum(p for t, p in exact.items() if t > line)
+            assert abs(sum(1 for t in sims if t > line) / len(sims) - p_exact) <= 0.06
+        # States that miss together spread the total more than independent ones.
+        ind = [r["total"] for r in rows_ind if r["contest"] == contest]
+        assert np.var(sims) > 1.5 * np.var(ind)
+
+
 def _house_effects_bruteforce(rows):
     """(group, source) -> (n_cells, n_rows, effect, se) by looping over cells."""
     cells = {}
