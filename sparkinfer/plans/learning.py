@@ -24,7 +24,7 @@ from sparkinfer.plans.elections import (
     _good_grade,
     current_outcome_rows,
 )
-from sparkinfer.sources.tables import read_table
+from sparkinfer.sources.tables import ensure_checkpoint_dir, read_table
 
 FEATURES = ("poll_avg", "adj_avg")
 # Smallest number of earlier (contest, state) rows a model is fitted on.
@@ -70,7 +70,11 @@ def learned_state_outcome_forecast_from(
     error = predicted - actual and poll_error = poll_avg - actual.
     ``predicted_spread`` is NULL until ``MIN_TRAIN_ROWS`` earlier rows exist.
     """
-    rows = state_poll_features_from(polls, contests, outcomes)
+    ensure_checkpoint_dir(polls.sparkSession)
+    # The features feed both the model statistics and the rows predicted;
+    # checkpointing them (one row per contest and state, far fewer than the
+    # polls) reads the polls once and cuts the lineage.
+    rows = state_poll_features_from(polls, contests, outcomes).checkpoint()
     predicted = rolling_origin_predict(
         rows, "election_date", FEATURES, "actual_spread", out="predicted_spread",
         ridge=RIDGE, min_train=MIN_TRAIN_ROWS,
