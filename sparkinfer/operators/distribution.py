@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkinfer.functions.stats import student_t_two_sided
+from sparkinfer.sources.tables import checkpoint_shared
 
 
 def fixed_width_histogram(
@@ -28,7 +29,7 @@ def fixed_width_histogram(
     binned = df.select(
         *by, F.ceil((F.col(value) - w / F.lit(2.0)) / w - F.lit(1e-8)).cast("long").alias("bin")
     )
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = checkpoint_shared(binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
     ranges = counts.groupBy(*by).agg(F.min("bin").alias("_lo"), F.max("bin").alias("_hi"))
     grid = ranges.select(*by, F.explode(F.sequence("_lo", "_hi")).alias("bin"))
     return (
@@ -52,8 +53,11 @@ def sturges_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     minimum on an edge goes to the bin above it. A constant group gives one bin [x, x]. Empty interior bins have
     count 0. Columns: ``*by, bin_lower, bin_upper, count``.
     """
-    stats = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi")
+    # Bins come from the per-value counts, which are read twice (for the
+    # layout and for the counts), so they are reduced and checkpointed once.
+    values = checkpoint_shared(df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    stats = values.groupBy(*by).agg(
+        F.sum("_c").alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi")
     )
     k = F.ceil(F.log2(F.col("_n").cast("double")) + F.lit(1.0))
     raw = (F.col("_hi") - F.col("_lo")) / k
@@ -76,16 +80,16 @@ def sturges_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
         F.col(value) == F.col("_lo"), F.floor(F.col("_lo") / F.col("_w") + tol)
     ).otherwise(F.ceil(F.col(value) / F.col("_w") - tol) - F.lit(1)).cast("long")
     binned = (
-        df.select(*by, value)
-        .join(layout_cols, on=list(by), how="inner")
+        values.join(layout_cols, on=list(by), how="inner")
         .select(
             *by,
             F.when(F.col("_const"), F.lit(0).cast("long"))
             .otherwise(F.least(F.greatest(idx, F.col("_first")), F.col("_last") - F.lit(1)))
             .alias("_bin"),
+            "_c",
         )
     )
-    counts = binned.groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, "_bin").agg(F.sum("_c").alias("count"))
     grid = layout_cols.select(
         *by,
         "_const",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkinfer.functions.stats import normal_upper_tail
+from sparkinfer.sources.tables import checkpoint_shared
 
 
 def spread(a: Column, b: Column) -> Column:
@@ -171,14 +172,15 @@ def house_effects(
 
     Plan shape: two partial aggregates (per cell and source, then per cell)
     joined on the cell key, so no rows are paired and a source or cell
-    holding a third of the rows is combined map-side.
+    holding a third of the rows is combined map-side. The per-source sums
+    are checkpointed, as both sides of the join read them.
     """
     keys = list(cell)
     rows = df.filter(F.col(value).isNotNull() & F.col(source).isNotNull())
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
-    per_source = rows.groupBy(*keys, source).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")
+    per_source = checkpoint_shared(
+        rows.groupBy(*keys, source).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     )
     per_cell = per_source.groupBy(*keys).agg(F.sum("_n").alias("_cn"), F.sum("_s").alias("_cs"))
     others = F.col("_cn") - F.col("_n")

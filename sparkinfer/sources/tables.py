@@ -173,3 +173,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the workspace."""
     return f"{workspace(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_shared(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read back.
+
+    For a reduced table that a plan uses more than once (per-value counts,
+    per-series points): its inputs are read once instead of once per use,
+    and the lineage is cut, so a lost executor recomputes nothing upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
