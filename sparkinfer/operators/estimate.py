@@ -184,7 +184,9 @@ def house_effects(
     )
     per_cell = per_source.groupBy(*keys).agg(F.sum("_n").alias("_cn"), F.sum("_s").alias("_cs"))
     others = F.col("_cn") - F.col("_n")
-    diff = F.col("_s") / F.col("_n") - (F.col("_cs") - F.col("_s")) / others
+    # Guarded in the expression itself, not only by the filter below, so no
+    # plan order can divide by zero under ANSI mode.
+    diff = F.when(others > 0, F.col("_s") / F.col("_n") - (F.col("_cs") - F.col("_s")) / others)
     scored = (
         per_source.join(per_cell, on=keys, how="inner")
         .filter(others > 0)

@@ -189,6 +189,19 @@ def test_state_win_probability_shared_error(spark, medium_dir):
         assert abs(got[c]["win_probability"] - exact) <= 0.05
 
 
+def test_win_probabilities_on_odd_rows(spark, odd_dir):
+    for job in (
+        elections.state_win_probability,
+        elections.state_win_probability_with_bias,
+        elections.state_win_probability_shared_error,
+    ):
+        rows = job(spark, odd_dir).collect()
+        assert len({r["contest_id"] for r in rows}) == len(rows)
+        for r in rows:
+            assert r["n_states"] >= 1 and 0.0 <= r["win_probability"] <= 1.0
+            assert r["expected_total"] >= 7
+
+
 def test_electoral_total_distribution(spark, medium_dir):
     states = defaultdict(list)
     for r in _rows(medium_dir, STATE_POSTERIORS):
