@@ -3,7 +3,6 @@ separate runs, no per-row Python in the plans."""
 
 from __future__ import annotations
 
-import inspect
 import math
 
 import pytest
@@ -11,31 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sparkinfer import __main__ as cli
 from sparkinfer.operators import distribution, estimate
-from sparkinfer.plans import elections, feeds, funding, learning
+from sparkinfer.plans import elections
 from sparkinfer.sources.tables import read_table
 
-PLAN_MODULES = (elections, feeds, funding, learning)
-
-
-def _jobs():
-    """Every public ``name(spark, data_dir)`` job of the plan modules."""
-    out = {}
-    for module in PLAN_MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_from"):
-                continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
-                out[name] = fn
-    return out
-
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_job_evaluates_python_per_row(spark, small_dir):
-    jobs = _jobs()
+    jobs = cli.jobs()
     assert len(jobs) > 50
     for name, job in jobs.items():
         plan = _plan(job(spark, small_dir))
@@ -122,3 +108,15 @@ def test_histogram_counts_sum_to_group_sizes(spark, rows):
     ):
         totals = {r["g"]: r["total"] for r in hist.groupBy("g").agg(F.sum("count").alias("total")).collect()}
         assert totals == sizes
+
+
+def test_command_line_runs_a_job_and_lists_them(spark, small_dir, tmp_path, capsys):
+    out = str(tmp_path / "result")
+    assert cli.main(["national_lead_probability", small_dir, out]) == 0
+    written = spark.read.parquet(out)
+    expected = elections.national_lead_probability(spark, small_dir)
+    assert written.columns == expected.columns
+    assert written.count() == expected.count()
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "state_win_probability\t" in listed and "ingest_poll_releases\t" in listed
