@@ -34,6 +34,17 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def describe(name: str) -> str:
+    """First docstring line of a job, or of its DataFrame form ``<name>_from``."""
+    for module in PLAN_MODULES:
+        for candidate in (name, f"{name}_from"):
+            fn = getattr(module, candidate, None)
+            doc = inspect.getdoc(fn) if fn is not None else None
+            if doc:
+                return doc.splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sparkinfer", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -44,9 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
-        for name, fn in available.items():
-            doc = inspect.getdoc(fn) or ""
-            print(f"{name}\t{doc.splitlines()[0] if doc else ''}")
+        for name in available:
+            print(f"{name}\t{describe(name)}")
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("JOB, DATA_DIR and OUTPUT are required")

@@ -809,10 +809,12 @@ def _pco(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def scored_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-week state polls with their interval, certified spread, error and hits."""
     return _scored_polls(*_pco(spark, data_dir))
 
 
 def state_estimates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contest and state: mean, sd and count of good final-week polls, with weight."""
     return state_estimates_from(*_pco(spark, data_dir))
 
 
@@ -861,10 +863,12 @@ def electoral_total_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def state_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contest: P(candidate a's simulated weighted total reaches the winning line)."""
     return win_probability_from(state_posteriors(spark, data_dir), _t(spark, data_dir, "contests"))
 
 
 def state_win_probability_with_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win probability from posteriors widened by a general bias sd of 0.03."""
     return win_probability_from(
         state_posteriors_with_bias(spark, data_dir), _t(spark, data_dir, "contests")
     )
@@ -993,6 +997,7 @@ def pollster_house_effects_overall(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def state_win_probability_shared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win probability when all states of a trial share one polling error (sd 0.03)."""
     return win_probability_from(
         state_posteriors(spark, data_dir), _t(spark, data_dir, "contests"),
         shared_sd=SHARED_ERROR_SD,
