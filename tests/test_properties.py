@@ -120,3 +120,10 @@ def test_command_line_runs_a_job_and_lists_them(spark, small_dir, tmp_path, caps
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out
     assert "state_win_probability\t" in listed and "ingest_poll_releases\t" in listed
+
+
+def test_every_job_runs_on_odd_rows_with_a_stable_schema(spark, odd_dir, small_dir):
+    for name, job in cli.jobs().items():
+        odd = job(spark, odd_dir)
+        odd.write.format("noop").mode("overwrite").save()
+        assert odd.schema == job(spark, small_dir).schema, name
