@@ -64,3 +64,59 @@ def test_an_empty_first_batch_leaves_a_readable_table(spark, tmp_path):
     releases.merge_releases(spark, table, quarantine, _releases(spark, []), 0)
     releases.merge_releases(spark, table, quarantine, _releases(spark, [(7, 1, 3, 52.0, 1)]), 1)
     assert _current(spark, table) == {7: (1, 3, 52.0)}
+
+
+def _national(spark, rows):
+    """Made-up national releases: (poll_id, version, contest_id, pollster, share_a, day)."""
+    full = [
+        (
+            poll_id, version, contest_id, hash(pollster) % 1000, pollster, "A", "U.S.",
+            datetime.date(2023, 12, 1), datetime.date(2023, 12, 2),
+            BASE + datetime.timedelta(days=day), "lv", 900, share_a, 46.0, None, None, None,
+            None, None,
+        )
+        for poll_id, version, contest_id, pollster, share_a, day in rows
+    ]
+    return spark.createDataFrame(full, POLLS_SCHEMA)
+
+
+def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
+    from sparkinfer.plans import elections
+    from sparkinfer.streaming import releases as streams
+
+    a, b = _two_contests_in_different_buckets(spark)
+    contests = spark.createDataFrame(
+        [(a, 2024, "President", datetime.date(2023, 12, 5), "x", "y", 270),
+         (b, 2024, "Senate", datetime.date(2023, 12, 5), "x", "y", 51)],
+        "contest_id long, cycle int, office string, election_date date, candidate_a string, "
+        "candidate_b string, votes_to_win long",
+    )
+    first = _national(
+        spark,
+        [(1, 1, a, "P1", 50.0, 0), (2, 1, a, "P2", 47.0, 0), (3, 1, a, "P3", 49.0, 0),
+         (4, 1, b, "P4", 44.0, 0), (5, 1, b, "P5", 45.0, 0)],
+    )
+    second = _national(spark, [(1, 2, b, "P1", 52.0, 3)])
+    feed, out = tmp_path / "feed", tmp_path / "out"
+    seen = None
+    for i, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(str(feed / f"chunk_{i}"))
+        seen = part if seen is None else seen.unionByName(part)
+        stream = streams.read_release_stream(spark, str(feed / "chunk_*"))
+        streams.national_estimate_stream(
+            stream, contests, str(out / "state"), str(out / "output"), str(out / "checkpoint")
+        )
+        got = {
+            r["contest_id"]: (r["n"], r["avg"])
+            for r in releases.read_partitioned(
+                spark, str(out / "output"), streams.NATIONAL_COLUMNS
+            ).collect()
+        }
+        expected = {
+            r["contest_id"]: (r["n"], r["avg"])
+            for r in elections.national_lead_probability_from(seen, contests).collect()
+        }
+        assert got.keys() == expected.keys()
+        for c in expected:
+            assert got[c][0] == expected[c][0]
+            assert abs(got[c][1] - expected[c][1]) < 1e-12
