@@ -278,3 +278,17 @@ def test_house_effects_match_bruteforce_and_find_a_planted_lean(spark):
         assert _close(r["se"], se)
     for g in ("c1", "c2"):
         assert got[(g, "leans_a")]["house_effect"] == pytest.approx(0.04, abs=0.01)
+
+
+def test_bounded_broadcast_marks_only_small_sides(spark):
+    big = spark.range(0, 10_000).withColumnRenamed("id", "k")
+    # Adaptive execution would broadcast either side at run time anyway; the
+    # static planner with its own threshold off shows only the explicit hints.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_plan = big.join(relational.bounded_broadcast(spark.range(0, 10).withColumnRenamed("id", "k"), 10), "k")
+        large_plan = big.join(relational.bounded_broadcast(spark.range(0, 11).withColumnRenamed("id", "k"), 10), "k")
+        assert "BroadcastHashJoin" in small_plan._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" not in large_plan._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
