@@ -70,7 +70,7 @@ def _national(spark, rows):
     """Made-up national releases: (poll_id, version, contest_id, pollster, share_a, day)."""
     full = [
         (
-            poll_id, version, contest_id, hash(pollster) % 1000, pollster, "A", "U.S.",
+            poll_id, version, contest_id, int(pollster[1:]), pollster, "A", "U.S.",
             datetime.date(2023, 12, 1), datetime.date(2023, 12, 2),
             BASE + datetime.timedelta(days=day), "lv", 900, share_a, 46.0, None, None, None,
             None, None,
