@@ -19,7 +19,7 @@ MAX_BROADCAST_ROWS = elections.MAX_BROADCAST_ROWS
 
 
 def ingest_poll_releases_into(spark: SparkSession, polls: DataFrame, out_dir: str) -> DataFrame:
-    """Publish ``out_dir/current`` (partitioned by contest) and ``out_dir/quarantine``."""
+    """Publish ``out_dir/current`` (bucketed by contest id) and ``out_dir/quarantine``."""
     return releases.publish_current_polls(
         spark, polls, f"{out_dir}/current", f"{out_dir}/quarantine"
     )
@@ -48,7 +48,7 @@ def validate_funding_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_backtest_into(spark: SparkSession, scored: DataFrame, out_dir: str) -> DataFrame:
-    """Write per-poll errors (partitioned by contest), then per-contest coverage from them.
+    """Write per-poll errors (bucketed by contest id), then per-contest coverage from them.
 
     The per-contest table is aggregated from the written side table, so the
     join of polls and outcomes runs once.
