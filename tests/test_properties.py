@@ -127,3 +127,10 @@ def test_every_job_runs_on_odd_rows_with_a_stable_schema(spark, odd_dir, small_d
         odd = job(spark, odd_dir)
         odd.write.format("noop").mode("overwrite").save()
         assert odd.schema == job(spark, small_dir).schema, name
+
+
+def test_command_line_rejects_unknown_jobs_and_missing_arguments():
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", "in", "out"])
+    with pytest.raises(SystemExit):
+        cli.main(["national_lead_probability"])
