@@ -127,7 +127,9 @@ def balanced_sample(units: DataFrame) -> DataFrame:
 
     decided = []
     while True:
-        state = stored(state.groupBy("stratum", "block").applyInArrow(move, schema), "mixing")
+        # One number names stratum and block, so that the blocks of a large stratum are dealt out singly.
+        cell = F.xxhash64("stratum", "block").alias("cell")
+        state = stored(state.groupBy(cell).applyInArrow(lambda cell, rows: move(rows), schema), "mixing")
         is_open = (F.col("chance") > NEAR) & (F.col("chance") < 1 - NEAR)
         decided.append(state.where(~is_open))
         state = state.where(is_open)
