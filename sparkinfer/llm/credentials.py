@@ -35,6 +35,8 @@ CODES[list(ALPHABET.encode())] = range(START)
 STATES = START + 1
 #: How much likelier, in natural logarithms, a string must be as a random one.
 MARGIN = 15.0
+#: Pairs that the overall frequency of a character counts for.
+BACKING = 5.0
 MASK = "[secret]"
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -124,9 +126,14 @@ def corpus_pair_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """For each pair, how much likelier random strings continue that way (natural logarithm)."""
-    smoothed = counts[:, :, :START] + 0.5
-    chances = np.log(smoothed / smoothed.sum(2, keepdims=True))
+    """For each pair, how much likelier random strings continue that way (natural logarithm).
+
+    Pairs with a rare first character lean on how often the second one occurs at all.
+    """
+    counts = counts[:, :, :START]
+    alone = counts.sum(1, keepdims=True) + 0.5
+    alone = alone / alone.sum(2, keepdims=True)
+    chances = np.log((counts + BACKING * alone) / (counts.sum(2, keepdims=True) + BACKING))
     return chances[1] - chances[0]
 
 
