@@ -12,7 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Per linked node, the smallest node it can reach: columns node and component.
 
     ``edges`` has the columns a and b (numbers); direction, repeats and loops do not
-    matter, and an edge with a null end is none. Nodes without an edge are absent.
+    matter, and an edge with a null end is none. A component's smallest node has no row, nor has a
+    node without an edge.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014): every node
     hangs its larger neighbours, then its smaller ones, on the smallest node it knows,
