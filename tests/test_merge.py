@@ -1,4 +1,4 @@
-"""Merging releases into a bucketed table: moves between buckets, replays, empty tables."""
+"""Merging releases into a published table: moved and withdrawn polls, replays, crashes, empty tables."""
 
 from __future__ import annotations
 
@@ -55,8 +55,22 @@ def test_a_revision_that_moves_a_poll_leaves_no_copy_behind(spark, tmp_path):
     assert _current(spark, table) == expected
     releases.merge_releases(spark, table, quarantine, second, 1)
     assert _current(spark, table) == expected
-    stored = spark.read.parquet(table)
-    assert stored.filter(F.col("bucket") != releases.bucket_of("contest_id")).count() == 0
+    # Each batch holds only its own polls, so a merge writes no more than it got.
+    assert releases.read_batch(spark, table, 1, ("poll_id",)).count() == 3
+
+
+def test_a_moved_only_poll_a_crash_and_a_compaction(spark, tmp_path):
+    table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
+    releases.publish_current_polls(spark, _releases(spark, [(1, 1, 5, 50.0, 0)]), table, f"{quarantine}/batch=first")
+    moved = _releases(spark, [(1, 2, 9, 51.0, 5), (2, 1, 9, 40.0, 5)])
+    # A write that broke off leaves part of a batch; the replay replaces it.
+    half = moved.filter("poll_id = 2").withColumn("spread", F.lit(0.5))
+    releases.write_batch(half.select(*releases.CURRENT_COLUMNS), table, 1)
+    releases.merge_releases(spark, table, quarantine, moved, 1)
+    expected = {1: (2, 9, 51.0), 2: (1, 9, 40.0)}
+    assert _current(spark, table) == expected
+    releases.compact_current(spark, table, str(tmp_path / "compacted"))
+    assert _current(spark, str(tmp_path / "compacted")) == expected
 
 
 def test_an_empty_first_batch_leaves_a_readable_table(spark, tmp_path):
@@ -97,9 +111,11 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
          (4, 1, b, "P4", 44.0, 0), (5, 1, b, "P5", 45.0, 0)],
     )
     second = _national(spark, [(1, 2, b, "P1", 52.0, 3)])
+    # Contest b keeps no poll: all move to contest a, and one of those has no share.
+    third = _national(spark, [(1, 3, a, "P1", 52.0, 4), (4, 2, a, "P4", None, 4), (5, 2, a, "P5", 45.0, 4)])
     feed, out = tmp_path / "feed", tmp_path / "out"
     seen = None
-    for i, part in enumerate((first, second)):
+    for i, part in enumerate((first, second, third)):
         part.coalesce(1).write.parquet(str(feed / f"chunk_{i}"))
         seen = part if seen is None else seen.unionByName(part)
         stream = streams.read_release_stream(spark, str(feed / "chunk_*"))
@@ -108,7 +124,7 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
         )
         got = {
             r["contest_id"]: (r["n"], r["avg"])
-            for r in releases.read_partitioned(
+            for r in streams.read_derived(
                 spark, str(out / "output"), streams.NATIONAL_COLUMNS
             ).collect()
         }
