@@ -6,8 +6,9 @@ the weight of the units whose draw is above zero plus a fixed offset. Draws
 are keyed by (seed, trial, group, unit) so trials are reproducible and do not
 depend on partitioning.
 
-Plan shape: the units are hash-partitioned by group, then every unit row is
-expanded into its trials with ``explode`` (no join). Because a group's units
+Plan shape: every unit row is copied once for each block of trials, the copies
+are hash-partitioned by group and block, and each is then expanded into the
+trials of its block with ``explode`` (no join). Because a group's units for a block
 sit in one partition, the partial aggregate reduces the expanded rows to one
 row per (group, trial) before the shuffle.
 """
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from sparkinfer.functions.stats import keyed_standard_normal
 
+#: Trials of a group that one task draws.
+TRIAL_BLOCK = 100
+
 
 def simulate_totals(
     units: DataFrame,
@@ -55,14 +59,13 @@ def simulate_totals(
     # A fixed partition count: AQE would otherwise coalesce the (small) unit
     # table into one task before the expansion multiplies it by ``trials``.
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    expanded = usable.repartition(parts, *by).select(
-        *by,
-        unit,
-        mean,
-        se,
-        weight,
-        *extra,
-        F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"),
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(trials - 1), F.lit(TRIAL_BLOCK))).alias("_first")
+    last = F.least(F.col("_first") + F.lit(TRIAL_BLOCK - 1), F.lit(trials - 1))
+    columns = [*by, unit, mean, se, weight, *extra]
+    expanded = (
+        usable.select(*columns, blocks)
+        .repartition(parts, *by, "_first")
+        .select(*columns, F.explode(F.sequence(F.col("_first"), last)).alias("trial"))
     )
     draw = F.col(mean) + F.col(se) * keyed_standard_normal(
         F.lit(seed), F.col("trial"), *[F.col(c) for c in by], F.col(unit)
@@ -89,33 +92,3 @@ def simulate_totals(
         .select(*by, F.col("trial").cast("int").alias("trial"), "total", *[a for a in ("n_units", "expected_total") if prob])
     )
 
-
-def exceedance_share(totals: DataFrame, by: Sequence[str], threshold: str) -> DataFrame:
-    """Share of each group's trials whose total is strictly above ``threshold``.
-
-    ``threshold`` names a column of ``totals``. Columns: ``*by, n_trials, share``.
-    """
-    return totals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_trials"),
-        F.avg((F.col("total") > F.col(threshold)).cast("double")).alias("share"),
-    )
-
-
-def expected_total(
-    units: DataFrame, by: Sequence[str], prob: str, weight: str, offset: int = 0
-) -> DataFrame:
-    """Exact mean of the simulated total: offset + sum(weight * P(unit won)).
-
-    Units with a NULL probability or weight take no part. Columns:
-    ``*by, n_units, expected_total``.
-    """
-    usable = units.filter(F.col(prob).isNotNull() & F.col(weight).isNotNull())
-    # Counting the probability column (rather than rows) gives the same number
-    # and keeps the long probability expression in its own projection instead
-    # of being copied into the aggregation code.
-    return usable.groupBy(*by).agg(
-        F.count(F.col(prob)).alias("n_units"),
-        (F.sum(F.col(weight).cast("double") * F.col(prob)) + F.lit(float(offset))).alias(
-            "expected_total"
-        ),
-    )

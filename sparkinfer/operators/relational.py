@@ -23,11 +23,11 @@ def _cols(names: str | Iterable[str]) -> list[str]:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    The rows are counted in each task, so none of them move. A larger side is returned
     unmarked, so the planner falls back to a shuffle join (and AQE may still
     broadcast it once runtime sizes are known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -35,11 +35,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def latest_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first under ``order`` (e.g. highest version).
 
-    Planned as a hash shuffle on the key and a ``WindowGroupLimit``; the key
-    is expected to be close to unique (a record id), so no group is large.
+    The key is expected to be close to unique (a record id), so no group is large.
+    Limiting groups before the shuffle would then sort the whole input and drop almost
+    nothing; repartitioning first leaves one sort.
     """
     w = Window.partitionBy(*_cols(key)).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
+    return df.repartition(*_cols(key)).withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
 def rows_at_group_max(df: DataFrame, by: str | Sequence[str], value: str) -> DataFrame:
@@ -66,12 +67,13 @@ def rows_of_large_groups(
 ) -> DataFrame:
     """Detail rows of the ``by`` groups that hold at least ``min_rows`` rows.
 
-    With ``count_name`` the group size is kept as a column.
+    With ``count_name`` the group size is kept as a column. The rows are counted with a
+    window, so ``df`` is read once. NULL is not a group.
     """
     keys = _cols(by)
     name = count_name or "_group_n"
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) >= min_rows)
-    out = df.join(sizes, on=keys, how="inner")
+    sized = df.dropna(subset=keys).withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    out = sized.filter(F.col(name) >= min_rows)
     return out if count_name else out.drop(name)
 
 
@@ -131,8 +133,11 @@ def in_or_null(column: Column, allowed: Sequence[str]) -> Column:
 
 
 def trim_fold(column: Column) -> Column:
-    """Remove surrounding white space and lower-case, for comparing names loosely."""
-    return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+    """Remove surrounding white space and fold case, for comparing names loosely.
+
+    Upper-casing first makes "Straße" equal to "STRASSE".
+    """
+    return F.lower(F.upper(F.regexp_replace(column, r"^\s+|\s+$", "")))
 
 
 def share(flag: Column) -> Column:
