@@ -32,7 +32,7 @@ CLASS_BYTES = 1 << 15
 #: Least share of a class's documents with a word, and least evidence (G test) that it marks the class.
 LEAST_SHARE = 0.008
 LEAST_EVIDENCE = 15.0
-LEVEL = 19
+LEVEL = 16
 CARRIER = " the carrier of a single word 0123456789 "
 ENCODING = "utf-16-le"
 REMEMBERED_WORDS = 300_000
@@ -60,7 +60,7 @@ class Distances:
                 LEVEL, source_size=128, dict_size=len(content), write_content_size=0, write_dict_id=0
             )
             words = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(level=LEVEL)
+            words.precompute_compress(compression_params=settings)
             made.append(zstd.ZstdCompressor(dict_data=words, compression_params=settings))
         return made
 
