@@ -16,6 +16,9 @@ from sparkinfer.functions.stats import normal_upper_tail
 
 CELLS = ("yes_a", "no_a", "yes_b", "no_b")
 
+# Standard normal quantile of a two-sided 95% interval.
+Z_95 = 1.959963984540054
+
 
 def outcome_totals(
     df: DataFrame,
@@ -149,6 +152,24 @@ def odds_ratio(totals: DataFrame) -> DataFrame:
     )
 
 
+def odds_ratio_interval(totals: DataFrame, z: float = Z_95) -> DataFrame:
+    """``odds_ratio`` with its Wald interval: ``log_se``, ``lower`` and ``upper``.
+
+    The interval is NULL unless all four cells are above zero.
+    """
+    cells = [_d(c) for c in ("yes_a", "no_a", "yes_b", "no_b")]
+    usable = cells[0] > 0
+    for cell in cells[1:]:
+        usable = usable & (cell > 0)
+    inverse = F.try_divide(F.lit(1.0), cells[0])
+    for cell in cells[1:]:
+        inverse = inverse + F.try_divide(F.lit(1.0), cell)
+    with_se = odds_ratio(totals).withColumn("log_se", F.when(usable, F.sqrt(F.abs(inverse))))
+    half = F.lit(z) * F.col("log_se")
+    middle = F.log(F.col("odds_ratio"))
+    return with_se.withColumn("lower", F.exp(middle - half)).withColumn("upper", F.exp(middle + half))
+
+
 def association_test(totals: DataFrame) -> DataFrame:
     """Rates, corrected chi-squared test and odds ratio of each segment's table."""
     return odds_ratio(chi_squared(pooled_rate(group_rates(totals))))

@@ -71,6 +71,13 @@ def funding_chi_squared_from(rounds: DataFrame) -> DataFrame:
     )
 
 
+def funding_odds_ratio_interval_from(rounds: DataFrame) -> DataFrame:
+    """Per funder, the odds ratio between groups a and b with a 95% confidence interval."""
+    return association.odds_ratio_interval(_totals(rounds, ["funder"])).select(
+        "funder", "odds_ratio", "log_se", "lower", "upper"
+    )
+
+
 def funding_odds_ratio_from(rounds: DataFrame) -> DataFrame:
     """Per funder, each group's odds of an award and their ratio."""
     return association.odds_ratio(_totals(rounds, ["funder"])).select(
@@ -149,6 +156,11 @@ def funding_chi_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_chi_squared_from(_rounds(spark, data_dir))
 
 
+def funding_odds_ratio_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per funder, how precisely its grant counts fix the odds ratio."""
+    return funding_odds_ratio_interval_from(_rounds(spark, data_dir))
+
+
 def funding_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_odds_ratio_from(_rounds(spark, data_dir))
 
