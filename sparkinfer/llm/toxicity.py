@@ -12,9 +12,9 @@ How far the worst windows must differ is calibrated by a logistic regression on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ CLASS_BYTES = 1 << 15
 LEAST_SHARE = 0.008
 LEAST_EVIDENCE = 15.0
 LEVEL = 16
+#: Bytes of a match that is taken without looking for a better one: less than the carrier, more than most words.
+LONG_MATCH = 48
 CARRIER = " the carrier of a single word 0123456789 "
 ENCODING = "utf-16-le"
 REMEMBERED_WORDS = 300_000
@@ -45,6 +47,32 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
+@lru_cache(maxsize=1)  # a worker process keeps it from task to task
+def word_savings(ordinary: bytes, toxic: bytes) -> Callable[[str], int]:
+    """A function giving the bytes that the toxic dictionary saves over the ordinary one on a word."""
+    compressors = []
+    for content in (ordinary, toxic):
+        settings = zstd.ZstdCompressionParameters.from_level(
+            LEVEL,
+            source_size=128,
+            dict_size=len(content),
+            target_length=LONG_MATCH,
+            write_content_size=0,
+            write_dict_id=0,
+        )
+        words = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(compression_params=settings)
+        compressors.append(zstd.ZstdCompressor(dict_data=words, compression_params=settings))
+
+    @lru_cache(maxsize=REMEMBERED_WORDS)
+    def saved(word: str) -> int:
+        window = f"{CARRIER}{word} ".encode(ENCODING, "replace")
+        with_ordinary, with_toxic = (len(c.compress(window)) for c in compressors)
+        return with_ordinary - with_toxic
+
+    return saved
+
+
 @dataclass
 class Distances:
     """Compression lengths of words with an ordinary and a toxic dictionary."""
@@ -52,43 +80,14 @@ class Distances:
     ordinary: bytes
     toxic: bytes
 
-    @cached_property
-    def compressors(self) -> list[zstd.ZstdCompressor]:
-        made = []
-        for content in (self.ordinary, self.toxic):
-            settings = zstd.ZstdCompressionParameters.from_level(
-                LEVEL, source_size=128, dict_size=len(content), write_content_size=0, write_dict_id=0
-            )
-            words = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(compression_params=settings)
-            made.append(zstd.ZstdCompressor(dict_data=words, compression_params=settings))
-        return made
-
-    @cached_property
-    def known(self) -> dict[str, int]:
-        return {}
-
-    def saved(self, word: str) -> int:
-        """Bytes that the toxic dictionary saves over the ordinary one."""
-        if (found := self.known.get(word)) is None:
-            window = f"{CARRIER}{word} ".encode(ENCODING, "replace")
-            ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
-            found = ordinary - toxic
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known[word] = found
-        return found
-
     def features(self, text: str) -> tuple[float, float, float]:
         """The largest saving, the sum of the three largest, and the share of words that save two bytes."""
         words = set(re.findall(WORD, text.lower()))
         if not words:
             return 0.0, 0.0, 0.0
-        saved = sorted((self.saved(word) for word in words), reverse=True)
+        saved = sorted(map(word_savings(self.ordinary, self.toxic), words), reverse=True)
         return float(saved[0]), float(sum(saved[:3])), sum(s >= 2 for s in saved) / len(saved)
 
-    def __getstate__(self) -> dict:
-        return {"ordinary": self.ordinary, "toxic": self.toxic}
-
 
 def _content(shared: list[str], own: list[str]) -> bytes:
     """A dictionary: what stands last is cheapest to refer to."""
