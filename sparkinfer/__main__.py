@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    python -m sparkinfer JOB DATA_DIR OUTPUT [--mode overwrite]
+    python -m sparkinfer JOB DATA_DIR OUTPUT [--mode overwrite] [--set prior_sd=0.05]
     python -m sparkinfer --list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable
 
@@ -45,12 +46,22 @@ def describe(name: str) -> str:
     return ""
 
 
+def setting(text: str) -> tuple[str, object]:
+    """``name=value`` with a JSON value, such as ``days=14`` or ``grades=["A", "B"]``."""
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sparkinfer", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="Parquet folder to write the result to")
     parser.add_argument("--mode", default="errorifexists", help="save mode (default: errorifexists)")
+    parser.add_argument(
+        "--set", action="append", default=[], type=setting, metavar="NAME=VALUE", dest="settings",
+        help="a keyword argument of the job; may be repeated",
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -63,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"sparkinfer-{args.job}").getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.output)
+    available[args.job](spark, args.data_dir, **dict(args.settings)).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -15,10 +15,17 @@ Shared conventions:
 * *current outcomes*: per (contest_id, state) the latest certification.
 
 Texts (pollster, state, grade) are compared exactly as stored.
+
+The forecasts take settings as keyword arguments: ``days`` before the election
+that count as the final week, accepted ``grades``, ``prior_mean`` and
+``prior_sd`` of the spread, ``bias_sd`` of an error common to all polls,
+simulated ``trials`` and the ``span`` of trends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +89,16 @@ def with_contest(polls: DataFrame, contests: DataFrame, *columns: str) -> DataFr
     return polls.join(dim, on="contest_id", how="inner")
 
 
-def _final_week() -> Column:
-    return F.col("enddate") >= F.date_sub(F.col("election_date"), FINAL_WEEK_DAYS)
+def _final_week(days: int = FINAL_WEEK_DAYS) -> Column:
+    return F.col("enddate") >= F.date_sub(F.col("election_date"), days)
 
 
 def _since_summer() -> Column:
     return F.col("enddate") >= F.date_sub(F.col("election_date"), SUMMER_DAYS)
 
 
-def _good_grade() -> Column:
-    return in_or_null(F.col("grade"), GOOD_GRADES)
+def _good_grade(grades: Sequence[str] = GOOD_GRADES) -> Column:
+    return in_or_null(F.col("grade"), grades)
 
 
 def _national() -> Column:
@@ -106,53 +113,78 @@ def _current_with_contest(polls: DataFrame, contests: DataFrame) -> DataFrame:
 # National estimate and posterior
 
 
-def latest_polls_per_pollster_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+def latest_polls_per_pollster_from(
+    polls: DataFrame,
+    contests: DataFrame,
+    *,
+    days: int = FINAL_WEEK_DAYS,
+    grades: Sequence[str] = GOOD_GRADES,
+) -> DataFrame:
     """Each source's latest good national poll(s) of the final week, ties kept."""
     base = _current_with_contest(polls, contests).filter(
-        _national() & _good_grade() & _final_week()
+        _national() & _good_grade(grades) & _final_week(days)
     )
     latest = rows_at_group_max(base, ["contest_id", "pollster"], "enddate")
     return latest.select("contest_id", "pollster", "poll_id", "enddate", "grade", "spread")
 
 
-def _posterior_columns(df: DataFrame, estimate_col: str, sigma: str, tau: float) -> DataFrame:
-    post = estimate.normal_posterior(df, estimate_col, sigma, mu=0.0, tau=tau)
+def _posterior_columns(df: DataFrame, estimate_col: str, sigma: str, mu: float, tau: float) -> DataFrame:
+    post = estimate.normal_posterior(df, estimate_col, sigma, mu=mu, tau=tau)
     post = estimate.credible_interval(post, z=1.96)
     return estimate.with_probability_above(post, "p_lead")
 
 
-def national_lead_probability_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+def national_lead_probability_from(
+    polls: DataFrame,
+    contests: DataFrame,
+    *,
+    prior_mean: float = 0.0,
+    prior_sd: float = 0.035,
+    days: int = FINAL_WEEK_DAYS,
+    grades: Sequence[str] = GOOD_GRADES,
+) -> DataFrame:
     """Per contest: pooled latest good national polls, the posterior and P(a leads).
 
     Polls with a NULL spread are dropped before each source's latest poll is
-    chosen. The prior is normal(0, 0.035^2).
+    chosen. The prior is normal(prior_mean, prior_sd^2).
     """
     base = _current_with_contest(polls, contests).filter(
-        _national() & _good_grade() & _final_week() & F.col("spread").isNotNull()
+        _national() & _good_grade(grades) & _final_week(days) & F.col("spread").isNotNull()
     )
     latest = rows_at_group_max(base, ["contest_id", "pollster"], "enddate")
     pooled = estimate.pooled_estimate(latest, "spread", ["contest_id"], z=1.96)
-    post = _posterior_columns(pooled, "avg", "se", tau=0.035)
+    post = _posterior_columns(pooled, "avg", "se", prior_mean, prior_sd)
     return post.select(
         "contest_id", "n", "avg", "se", "lower", "upper", "posterior_mean", "posterior_se",
         "credible_lower", "credible_upper", "p_lead",
     )
 
 
-def pooled_national_estimate_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
-    """Per contest: mean spread of the sources' latest good national polls, se and 95% interval."""
-    latest = latest_polls_per_pollster_from(polls, contests).filter(F.col("spread").isNotNull())
+def pooled_national_estimate_from(polls: DataFrame, contests: DataFrame, **settings) -> DataFrame:
+    """Per contest: mean spread of the sources' latest good national polls, se and 95% interval.
+
+    ``settings`` (days, grades) choose the polls.
+    """
+    latest = latest_polls_per_pollster_from(polls, contests, **settings).filter(F.col("spread").isNotNull())
     pooled = estimate.pooled_estimate(latest, "spread", ["contest_id"], z=1.96)
     return pooled.select("contest_id", "n", "avg", "se", "lower", "upper")
 
 
-def national_posterior_with_bias_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
-    """The national posterior when a general bias sd of 0.025 widens the sampling error."""
-    pooled = pooled_national_estimate_from(polls, contests).filter(F.col("se").isNotNull())
+def national_posterior_with_bias_from(
+    polls: DataFrame,
+    contests: DataFrame,
+    *,
+    bias_sd: float = 0.025,
+    prior_mean: float = 0.0,
+    prior_sd: float = 0.035,
+    **settings,
+) -> DataFrame:
+    """The national posterior when a general bias of sd ``bias_sd`` widens the sampling error."""
+    pooled = pooled_national_estimate_from(polls, contests, **settings).filter(F.col("se").isNotNull())
     widened = pooled.withColumn(
-        "sigma", F.sqrt(F.col("se") * F.col("se") + F.lit(0.025 * 0.025))
+        "sigma", F.sqrt(F.col("se") * F.col("se") + F.lit(bias_sd * bias_sd))
     )
-    post = _posterior_columns(widened, "avg", "sigma", tau=0.035)
+    post = _posterior_columns(widened, "avg", "sigma", prior_mean, prior_sd)
     return post.select(
         "contest_id", "avg", "sigma", "b", "posterior_mean", "posterior_se",
         "credible_lower", "credible_upper", "p_lead",
@@ -163,7 +195,14 @@ def national_posterior_with_bias_from(polls: DataFrame, contests: DataFrame) ->
 # State estimates and posteriors
 
 
-def state_estimates_from(polls: DataFrame, contests: DataFrame, outcomes: DataFrame) -> DataFrame:
+def state_estimates_from(
+    polls: DataFrame,
+    contests: DataFrame,
+    outcomes: DataFrame,
+    *,
+    days: int = FINAL_WEEK_DAYS,
+    grades: Sequence[str] = GOOD_GRADES,
+) -> DataFrame:
     """Per contest and state: mean, sd and count of good final-week state polls.
 
     Districts and national polls are left out. ``sd_filled`` replaces a
@@ -174,8 +213,8 @@ def state_estimates_from(polls: DataFrame, contests: DataFrame, outcomes: DataFr
         F.col("spread").isNotNull()
         & (F.col("state") != F.lit(NATIONAL))
         & ~F.col("state").contains(DISTRICT_MARK)
-        & _good_grade()
-        & _final_week()
+        & _good_grade(grades)
+        & _final_week(days)
     )
     per_state = base.groupBy("contest_id", "state").agg(
         F.avg("spread").alias("avg"),
@@ -189,10 +228,16 @@ def state_estimates_from(polls: DataFrame, contests: DataFrame, outcomes: DataFr
     )
 
 
-def _state_posterior(est: DataFrame, sigma: Column, shrink_scale: str | None = None) -> DataFrame:
+def _state_posterior(
+    est: DataFrame,
+    sigma: Column,
+    shrink_scale: str | None = None,
+    prior_mean: float = 0.0,
+    prior_sd: float = 0.02,
+) -> DataFrame:
     with_sigma = est.withColumn("sigma", sigma)
     post = estimate.normal_posterior(
-        with_sigma, "avg", "sigma", mu=0.0, tau=0.02, shrink_scale=shrink_scale
+        with_sigma, "avg", "sigma", mu=prior_mean, tau=prior_sd, shrink_scale=shrink_scale
     )
     return estimate.with_probability_above(post, "p_carry")
 
@@ -203,22 +248,25 @@ _STATE_POSTERIOR_COLUMNS = (
 )
 
 
-def state_posteriors_from(est: DataFrame) -> DataFrame:
-    """Shrink each state's average toward 0 with prior sd 0.02; ``p_carry`` = P(a carries it)."""
+def state_posteriors_from(est: DataFrame, **prior: float) -> DataFrame:
+    """Shrink each state's average toward the prior; ``p_carry`` = P(a carries it).
+
+    ``prior`` is normal with ``prior_mean`` 0 and ``prior_sd`` 0.02 unless given.
+    """
     sigma = F.col("sd_filled") / F.sqrt(F.col("n").cast("double"))
-    return _state_posterior(est, sigma).select(*_STATE_POSTERIOR_COLUMNS)
+    return _state_posterior(est, sigma, **prior).select(*_STATE_POSTERIOR_COLUMNS)
 
 
-def state_posteriors_with_bias_from(est: DataFrame) -> DataFrame:
-    """As ``state_posteriors_from`` with sigma = sqrt(sd^2/n + 0.03^2).
+def state_posteriors_with_bias_from(est: DataFrame, *, bias_sd: float = 0.03, **prior: float) -> DataFrame:
+    """As ``state_posteriors_from`` with sigma = sqrt(sd^2/n + bias_sd^2).
 
     The bias only widens each state's own variance; draws made from these
     posteriors stay independent across states, so no error is shared.
     """
     sigma = F.sqrt(
-        F.col("sd_filled") * F.col("sd_filled") / F.col("n").cast("double") + F.lit(0.03 * 0.03)
+        F.col("sd_filled") * F.col("sd_filled") / F.col("n").cast("double") + F.lit(bias_sd * bias_sd)
     )
-    return _state_posterior(est, sigma).select(*_STATE_POSTERIOR_COLUMNS)
+    return _state_posterior(est, sigma, **prior).select(*_STATE_POSTERIOR_COLUMNS)
 
 
 def state_posteriors_sd_weight_from(est: DataFrame) -> DataFrame:
@@ -258,15 +306,17 @@ def _simulated_states(post: DataFrame) -> DataFrame:
     return post.filter(F.col("sigma").isNotNull() & F.col("weight").isNotNull())
 
 
-def electoral_total_distribution_from(post: DataFrame) -> DataFrame:
-    """1,000 simulated totals of candidate a's weight per contest (offset 7 added)."""
+def electoral_total_distribution_from(post: DataFrame, trials: int = SIM_TRIALS) -> DataFrame:
+    """Simulated totals (1,000 unless ``trials`` is given) of candidate a's weight per contest (offset 7 added)."""
     return forecast.simulate_totals(
         _simulated_states(post), ["contest_id"], "state", "posterior_mean", "posterior_se", "weight",
-        trials=SIM_TRIALS, offset=UNPOLLED_OFFSET, seed=SIM_SEED,
+        trials=trials, offset=UNPOLLED_OFFSET, seed=SIM_SEED,
     )
 
 
-def win_probability_from(post: DataFrame, contests: DataFrame, shared_sd: float = 0.0) -> DataFrame:
+def win_probability_from(
+    post: DataFrame, contests: DataFrame, shared_sd: float = 0.0, trials: int = SIM_TRIALS
+) -> DataFrame:
     """Per contest: states used, exact expected total and simulated P(total >= votes_to_win).
 
     With ``shared_sd`` each trial adds one normal(0, shared_sd^2) error to
@@ -287,7 +337,7 @@ def win_probability_from(post: DataFrame, contests: DataFrame, shared_sd: float
     # ride along in the per-trial aggregate of the simulation.
     totals = forecast.simulate_totals(
         usable, ["contest_id"], "state", "posterior_mean", "posterior_se",
-        "weight", trials=SIM_TRIALS, offset=UNPOLLED_OFFSET, seed=SIM_SEED, prob=prob,
+        "weight", trials=trials, offset=UNPOLLED_OFFSET, seed=SIM_SEED, prob=prob,
         shared_sd=shared_sd,
     )
     line = bounded_broadcast(
@@ -677,21 +727,21 @@ def _days(c: str) -> Column:
     return F.unix_date(F.col(c)).cast("double")
 
 
-def national_spread_trend_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+def national_spread_trend_from(polls: DataFrame, contests: DataFrame, span: float = 0.1) -> DataFrame:
     """LOESS (span 0.1) of active sources' national spread over end date, per contest."""
     rows = active_national_pollsters_from(polls, contests).filter(F.col("spread").isNotNull())
     rows = rows.select("contest_id", _days("enddate").alias("x"), F.col("spread").alias("y"))
-    return trend.loess(rows, "x", "y", ["contest_id"], span=0.1)
+    return trend.loess(rows, "x", "y", ["contest_id"], span=span)
 
 
-def national_spread_trend_band_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+def national_spread_trend_band_from(polls: DataFrame, contests: DataFrame, span: float = 0.1) -> DataFrame:
     """``national_spread_trend_from`` with a pointwise 95% band."""
     rows = active_national_pollsters_from(polls, contests).filter(F.col("spread").isNotNull())
     rows = rows.select("contest_id", _days("enddate").alias("x"), F.col("spread").alias("y"))
-    return trend.loess_band(rows, "x", "y", ["contest_id"], span=0.1)
+    return trend.loess_band(rows, "x", "y", ["contest_id"], span=span)
 
 
-def candidate_share_trends_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
+def candidate_share_trends_from(polls: DataFrame, contests: DataFrame, span: float = 0.15) -> DataFrame:
     """LOESS (span 0.15) of each candidate's national share, for shares within 30-50.
 
     The size test (>= 10 long rows per source, i.e. 5 polls) runs before
@@ -704,7 +754,7 @@ def candidate_share_trends_from(polls: DataFrame, contests: DataFrame) -> DataFr
         "contest_id", "candidate", "level", _days("enddate").alias("x"),
         F.col("percentage").alias("y"),
     )
-    fits = trend.loess(rows, "x", "y", ["contest_id", "candidate", "level"], span=0.15)
+    fits = trend.loess(rows, "x", "y", ["contest_id", "candidate", "level"], span=span)
     return fits.select("contest_id", "candidate", "level", "point", "x0", "fit")
 
 
@@ -813,41 +863,57 @@ def scored_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_polls(*_pco(spark, data_dir))
 
 
-def state_estimates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_estimates_table(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per contest and state: mean, sd and count of good final-week polls, with weight."""
-    return state_estimates_from(*_pco(spark, data_dir))
+    return state_estimates_from(*_pco(spark, data_dir), **settings)
 
 
-def national_lead_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_lead_probability_from(*_pc(spark, data_dir))
+def national_lead_probability(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return national_lead_probability_from(*_pc(spark, data_dir), **settings)
 
 
-def latest_polls_per_pollster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_polls_per_pollster_from(*_pc(spark, data_dir))
+def latest_polls_per_pollster(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return latest_polls_per_pollster_from(*_pc(spark, data_dir), **settings)
 
 
-def pooled_national_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_national_estimate_from(*_pc(spark, data_dir))
+def pooled_national_estimate(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return pooled_national_estimate_from(*_pc(spark, data_dir), **settings)
 
 
-def national_posterior_with_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_posterior_with_bias_from(*_pc(spark, data_dir))
+def national_posterior_with_bias(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return national_posterior_with_bias_from(*_pc(spark, data_dir), **settings)
 
 
-def state_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_estimates_table(spark, data_dir)
+def state_estimates(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return state_estimates_table(spark, data_dir, **settings)
 
 
-def state_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_posteriors_from(state_estimates_table(spark, data_dir))
+def state_posteriors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = FINAL_WEEK_DAYS,
+    grades: Sequence[str] = GOOD_GRADES,
+    **prior,
+) -> DataFrame:
+    estimates = state_estimates_table(spark, data_dir, days=days, grades=grades)
+    return state_posteriors_from(estimates, **prior)
 
 
 def state_posteriors_sd_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_posteriors_sd_weight_from(state_estimates_table(spark, data_dir))
 
 
-def state_posteriors_with_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_posteriors_with_bias_from(state_estimates_table(spark, data_dir))
+def state_posteriors_with_bias(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = FINAL_WEEK_DAYS,
+    grades: Sequence[str] = GOOD_GRADES,
+    **prior,
+) -> DataFrame:
+    estimates = state_estimates_table(spark, data_dir, days=days, grades=grades)
+    return state_posteriors_with_bias_from(estimates, **prior)
 
 
 def unpolled_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -858,19 +924,25 @@ def closest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_states_from(state_estimates_table(spark, data_dir))
 
 
-def electoral_total_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return electoral_total_distribution_from(state_posteriors(spark, data_dir))
+def electoral_total_distribution(
+    spark: SparkSession, data_dir: str, *, trials: int = SIM_TRIALS, **settings
+) -> DataFrame:
+    return electoral_total_distribution_from(state_posteriors(spark, data_dir, **settings), trials)
 
 
-def state_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_win_probability(spark: SparkSession, data_dir: str, *, trials: int = SIM_TRIALS, **settings) -> DataFrame:
     """Per contest: P(candidate a's simulated weighted total reaches the winning line)."""
-    return win_probability_from(state_posteriors(spark, data_dir), _t(spark, data_dir, "contests"))
+    return win_probability_from(
+        state_posteriors(spark, data_dir, **settings), _t(spark, data_dir, "contests"), trials=trials
+    )
 
 
-def state_win_probability_with_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_win_probability_with_bias(
+    spark: SparkSession, data_dir: str, *, trials: int = SIM_TRIALS, **settings
+) -> DataFrame:
     """The win probability from posteriors widened by a general bias sd of 0.03."""
     return win_probability_from(
-        state_posteriors_with_bias(spark, data_dir), _t(spark, data_dir, "contests")
+        state_posteriors_with_bias(spark, data_dir, **settings), _t(spark, data_dir, "contests"), trials=trials
     )
 
 
@@ -972,16 +1044,16 @@ def candidate_shares_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_shares_long_from(*_pc(spark, data_dir))
 
 
-def national_spread_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_spread_trend_from(*_pc(spark, data_dir))
+def national_spread_trend(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return national_spread_trend_from(*_pc(spark, data_dir), **settings)
 
 
-def national_spread_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_spread_trend_band_from(*_pc(spark, data_dir))
+def national_spread_trend_band(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return national_spread_trend_band_from(*_pc(spark, data_dir), **settings)
 
 
-def candidate_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candidate_share_trends_from(*_pc(spark, data_dir))
+def candidate_share_trends(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return candidate_share_trends_from(*_pc(spark, data_dir), **settings)
 
 
 def unit_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
