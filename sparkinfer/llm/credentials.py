@@ -3,13 +3,16 @@
 Known forms are assignments to a telling name, access keys and long hexadecimal numbers. Other
 long strings are judged by two first-order Markov models of characters, one of random strings
 and one of ordinary identifiers. A string is a secret when the first model explains it
-better by a wide margin. Both models count character pairs over all labelled samples; by default
-these are the corpus's own long strings, labelled random where they have a known form.
+better by a wide margin. Both models count character pairs over all labelled samples. By default the
+random ones are drawn in the usual encodings of keys. The ordinary ones are the corpus's own long strings,
+without those that look drawn themselves, and names composed of its words.
 """
 
 from __future__ import annotations
 
+import random
 import re
+from base64 import b64encode, urlsafe_b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+PART = re.compile(r"[A-Za-z]{2,12}|[0-9]{1,4}")
 KINDS = ("assign", "access", "hex", "random")
 #: Characters of a long string; the last code stands for its start and any other character.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
@@ -37,6 +41,12 @@ STATES = START + 1
 MARGIN = 15.0
 #: Pairs that the overall frequency of a character counts for.
 BACKING = 5.0
+#: Random strings drawn in each encoding, and how many times fewer in hexadecimal: its few characters
+#: would otherwise crowd out the others' pairs, and its long runs have a known form anyway.
+DRAWN = 16_000
+FEWER_HEX = 8
+#: Characters at a text's start whose words make up names.
+NAMING = 120
 MASK = "[secret]"
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -70,11 +80,17 @@ def _pairs(strings: list[str]) -> np.ndarray:
     return np.bincount(pair[codes[1:] != START], minlength=STATES * STATES)
 
 
-def corpus_samples(text: str) -> tuple[list[str], list[str]]:
-    """Random and ordinary strings of a text."""
-    known = known_spans(text)
-    secrets = [text[start:end] for start, kind, end in known if kind > 0]
-    return secrets, [text[start:end] for start, end in _other_strings(text, known)]
+def random_samples() -> list[str]:
+    """Random strings in base62, both kinds of base64, and hexadecimal; the same ones on every call."""
+    rng = random.Random(0)
+    found = []
+    for i in range(DRAWN):
+        raw = rng.randbytes(rng.randint(12, 36))
+        found += [b64encode(raw).decode(), urlsafe_b64encode(raw).decode()]
+        found.append("".join(rng.choices(ALPHABET[:62], k=rng.randint(16, 48))))
+        if i % FEWER_HEX == 0:
+            found += [raw.hex(), raw.hex().upper()]
+    return found
 
 
 def pair_counts(samples: DataFrame) -> np.ndarray:
@@ -107,34 +123,71 @@ def _collected(parts: DataFrame) -> np.ndarray:
     return counts.reshape(2, STATES, STATES)
 
 
-def corpus_pair_counts(docs: DataFrame) -> np.ndarray:
-    """``pair_counts`` of all long strings of the corpus, taken from the texts where they lie."""
+def composed_names(text: str) -> list[str]:
+    """Names, constants, paths and the like from the first words of ``text``.
+
+    They show what such strings look like in a corpus that has few of them.
+    """
+    parts = PART.findall(text[:NAMING])
+    if len(parts) < 3:
+        return []
+    lower, capital = [x.lower() for x in parts], "".join(x.capitalize() for x in parts)
+    constant, acronym = "_".join(lower).upper(), parts[0].upper() + capital[len(parts[0]) :]
+    return ["_".join(lower), constant, "-".join(parts), "/".join(parts), ".".join(parts), capital, acronym]
+
+
+def _ordinary_pairs(docs: DataFrame, ratios: np.ndarray | None = None) -> np.ndarray:
+    """Character pairs of composed names and of the long strings without a known form.
+
+    With ``ratios``, strings that are likelier random are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, STATES * STATES), np.int64)
         for batch in batches:
-            found: tuple[list[str], list[str]] = ([], [])
+            found = []
             for text in batch["text"].to_pylist():
-                secrets, others = corpus_samples(text or "")
-                found[1].extend(secrets)
-                found[0].extend(others)
-            for label in (0, 1):
-                counts[label] += _pairs(found[label])
+                text = text or ""
+                strings = (text[start:end] for start, end in _other_strings(text, known_spans(text)))
+                found += [x for x in strings if ratios is None or _evidence(x, ratios) <= 0]
+                found += composed_names(text)
+            counts[0] += _pairs(found)
         yield _sparse(counts)
 
-    return _collected(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long"))
+    return _collected(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long"))[0]
+
+
+def corpus_pair_counts(docs: DataFrame) -> np.ndarray:
+    """``pair_counts`` of drawn random strings and of the corpus's ordinary strings.
+
+    Tokens of no known form lie among the latter. A model of all long strings tells them apart, and a second
+    count leaves them out: a corpus with many tokens would otherwise take them for ordinary.
+    """
+    drawn = _pairs(random_samples()).reshape(STATES, STATES)
+    first = log_ratios(np.stack([_ordinary_pairs(docs), drawn]))
+    return np.stack([_ordinary_pairs(docs, first), drawn])
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
     """For each pair, how much likelier random strings continue that way (natural logarithm).
 
-    Pairs with a rare first character lean on how often the second one occurs at all.
+    Pairs with a rare first character lean on how often the second one occurs at all. A character
+    that follows itself is no sign of a random string: rulers and padding consist of such pairs.
     """
     counts = counts[:, :, :START]
     alone = counts.sum(1, keepdims=True) + 0.5
     alone = alone / alone.sum(2, keepdims=True)
     chances = np.log((counts + BACKING * alone) / (counts.sum(2, keepdims=True) + BACKING))
-    return chances[1] - chances[0]
+    ratios = chances[1] - chances[0]
+    same = np.arange(START)
+    ratios[same, same] = np.minimum(ratios[same, same], 0)
+    return ratios
+
+
+def _evidence(string: str, ratios: np.ndarray) -> float:
+    """How much likelier ``string`` is as a random one (natural logarithm)."""
+    codes = CODES[np.frombuffer(string.encode(), np.uint8)]
+    return float(ratios[np.append(START, codes[:-1]), codes].sum())
 
 
 def secret_spans(text: str, ratios: np.ndarray, margin: float = MARGIN) -> list[Span]:
@@ -142,8 +195,7 @@ def secret_spans(text: str, ratios: np.ndarray, margin: float = MARGIN) -> list[
     found = known_spans(text)
     extra = []
     for start, end in _other_strings(text, found):
-        codes = CODES[np.frombuffer(text[start:end].encode(), np.uint8)]
-        if ratios[np.append(START, codes[:-1]), codes].sum() > margin:
+        if _evidence(text[start:end], ratios) > margin:
             extra.append((start, 3, end))
     return sorted(found + extra)
 
