@@ -3,9 +3,9 @@
 Pages of a host come from one template. What belongs to it occurs equally often on each page, so its
 tokens (elements by their path, and whole text blocks) have the same occurrence vector over the host's
 pages: they form an equivalence class (Arasu and Garcia-Molina, 2003). Vectors are compared by a hash that adds
-up over pages, so a host of any size needs no gathering. The classes that cover nearly all pages are
-nested by the paths of their elements. Their fixed texts are dropped, and the innermost element that holds
-nearly all other text is the slot of the article.
+up over pages, so a host of any size needs no gathering. The fixed texts of the classes that cover nearly all
+pages are dropped. All other text stays, wherever it stands: a headline or lead may lie outside the element
+with most of the article.
 
 Menus, adverts, comments and the like are recognised by their elements' names, classes and roles.
 """
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 
 from sparkinfer.llm.tables import corpus_table, stored
 
-#: Share of a host's pages that a template class covers, pages needed before texts count as fixed,
-#: and share of the host's text that the article's slot holds.
+#: Share of a host's pages that a template class covers, and pages needed before texts count as fixed.
 SUPPORT = 0.9
 LEAST_PAGES = 10
-SLOT_SHARE = 0.9
 
 TOKEN = re.compile(
     r"""(?isx)
@@ -56,22 +54,22 @@ OUTSIDE_NAMES = re.compile(
     )(?:$|[\s_-])"""
 )
 
-Block = tuple[tuple[str, ...], str]
 
+def blocks(html: str) -> tuple[list[str], Counter]:
+    """The text blocks outside menus and the like, and how often each path of elements occurs.
 
-def blocks(html: str) -> tuple[list[Block], Counter]:
-    """The text blocks outside menus and the like, each with the path of its elements, and how often
-    each path occurs. White space inside a block is one space."""
-    found: list[Block] = []
+    White space inside a block is one space.
+    """
+    found: list[str] = []
     paths: Counter = Counter()
-    stack: list[tuple[str, str, bool]] = []  # tag, name in paths, outside the article
+    stack: list[tuple[str, bool]] = []  # tag, outside the article
     parts: list[str] = []
 
     def close() -> None:
         if parts:
             text = " ".join("".join(parts).split())
-            if text and not (stack and stack[-1][2]):
-                found.append((tuple(name for _, name, _ in stack), text))
+            if text and not (stack and stack[-1][1]):
+                found.append(text)
             parts.clear()
 
     for token in TOKEN.finditer(html):
@@ -94,12 +92,12 @@ def blocks(html: str) -> tuple[list[Block], Counter]:
                     break
             continue
         names = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token["attributes"]))))
-        within = any(t in ("article", "main") for t, _, _ in stack)
+        within = any(t in ("article", "main") for t, _ in stack)
         outside = tag in OUTSIDE or (tag == "header" and not within)
         outside = outside or (tag not in ("html", "body") and bool(OUTSIDE_NAMES.search(names)))
-        stack.append((tag, tag, outside or bool(stack and stack[-1][2])))
-        if not stack[-1][2]:
-            paths["/".join(name for _, name, _ in stack)] += 1
+        stack.append((tag, outside or bool(stack and stack[-1][1])))
+        if not stack[-1][1]:
+            paths["/".join(name for name, _ in stack)] += 1
     close()
     return found, paths
 
@@ -112,8 +110,7 @@ def _hash(text: str) -> int:
 def page_tokens(pages: DataFrame) -> DataFrame:
     """Per page: host, story (a hash of its longest block) and tokens.
 
-    A token has its path (null for a text), the text's hash, how often it occurs and the
-    characters inside it.
+    A token has its path (null for a text), the text's hash and how often it occurs.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,30 +118,24 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             stories, tokens = [], []
             for html in batch["html"].to_pylist():
                 found, paths = blocks(html or "")
-                sizes: Counter = Counter()
-                for path, text in found:
-                    for depth in range(1, len(path) + 1):
-                        sizes["/".join(path[:depth])] += len(text)
-                texts = Counter(_hash(text) for _, text in found)
-                stories.append(_hash(max((text for _, text in found), key=len, default="")))
+                texts = Counter(map(_hash, found))
+                stories.append(_hash(max(found, key=len, default="")))
                 tokens.append(
-                    [{"path": p, "text": None, "times": n, "size": sizes[p]} for p, n in paths.items()]
-                    + [{"path": None, "text": h, "times": n, "size": 0} for h, n in texts.items()]
+                    [{"path": p, "text": None, "times": n} for p, n in paths.items()]
+                    + [{"path": None, "text": h, "times": n} for h, n in texts.items()]
                 )
-            kind = pa.list_(
-                pa.struct([("path", pa.string()), ("text", pa.int64()), ("times", pa.int64()), ("size", pa.int64())])
-            )
+            kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("times", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch["host"], pa.array(stories, pa.int64()), pa.array(tokens, kind)], ["host", "story", "tokens"]
             )
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, story long, tokens array<struct<path: string, text: long, times: long, size: long>>"
+        run, "host string, story long, tokens array<struct<path: string, text: long, times: long>>"
     )
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host: slot (the path of the element with the article) and fixed (hashes of template texts).
+    """Per host with template texts: fixed, their hashes.
 
     ``pages`` has the columns host and html. Pages with the same story count once, so copies of an article don't
     turn it into a template.
@@ -154,7 +145,6 @@ def host_templates(pages: DataFrame) -> DataFrame:
     vectors = seen.select("host", "story", F.inline("tokens")).groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("story", "times")).alias("vector"),
-        F.sum("size").alias("size"),
     )
     frequent = stored(vectors.join(totals, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages")), "page-text")
     # A text is fixed if it shares its vector with an element: both belong to one class.
@@ -162,22 +152,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
     fixed = frequent.where((F.col("all_pages") >= LEAST_PAGES) & F.col("text").isNotNull()).join(
         classes, ["host", "vector"], "left_semi"
     )
-    fixed = fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
-    largest = frequent.groupBy("host").agg(F.max("size").alias("largest"))
-    slots = frequent.join(largest, "host").where(
-        F.col("path").isNotNull() & (F.col("size") >= SLOT_SHARE * F.col("largest"))
-    )
-    depth = F.struct(F.size(F.split("path", "/")), "size", "path")
-    slots = slots.groupBy("host").agg(F.max_by("path", depth).alias("slot"))
-    return slots.join(fixed, "host", "left")
+    return fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
 
 
-def main_text(html: str, slot: str | None, fixed: set[int]) -> str:
-    """The blocks in the element at ``slot``, or all blocks if the page has none there."""
+def main_text(html: str, fixed: set[int]) -> str:
+    """The blocks that are not template texts."""
     found, _ = blocks(html)
-    path = tuple(slot.split("/")) if slot else ()
-    inside = [text for at, text in found if at[: len(path)] == path] or [text for _, text in found]
-    return "\n\n".join(text for text in inside if not fixed or _hash(text) not in fixed)
+    return "\n\n".join(text for text in found if not fixed or _hash(text) not in fixed)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -187,12 +168,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    joined = pages.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "slot", "fixed")
+    joined = pages.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "fixed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("html", "slot", "fixed")))
-            texts = [main_text(html or "", slot, set(fixed or ())) for html, slot, fixed in rows]
+            rows = zip(batch["html"].to_pylist(), batch["fixed"].to_pylist())
+            texts = [main_text(html or "", set(fixed or ())) for html, fixed in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
