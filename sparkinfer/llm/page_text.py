@@ -7,7 +7,8 @@ up over pages, so a host of any size needs no gathering. The fixed texts of the
 pages are dropped. All other text stays, wherever it stands: a headline or lead may lie outside the element
 with most of the article.
 
-Menus, adverts, comments and the like are recognised by their elements' names, classes and roles.
+Menus, adverts, comments and the like are recognised by their elements' names, classes and roles. Layout
+wrappers often have such a name too ("with-sidebar"), so an element with the article or most of the page's text stays.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -45,7 +47,7 @@ INLINE = set(
 CONTAINERS = set(
     "html body main article section div nav header footer aside form ul ol dl table menu dialog figure".split()
 )
-OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+OUTSIDE = {"nav", "footer", "aside", "menu", "dialog"}
 OUTSIDE_NAMES = re.compile(
     r"""(?ix)(?:^|[\s_-])(?:
     ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|complementary|menu|nav\w*|breadcrumbs?|footer|contentinfo
@@ -53,6 +55,50 @@ OUTSIDE_NAMES = re.compile(
     |newsletter|subscri\w+|widget|login|search
     )(?:$|[\s_-])"""
 )
+#: What readers write, and links to other articles: these may hold articles of their own.
+OTHERS_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|repl(?:y|ies)|disqus|related)(?:$|[\s_-])")
+#: Share of a page's text above which an element stays whatever its name; comments can outgrow an article.
+MOST = 0.5
+MOST_OTHERS = 0.9
+
+
+@dataclass(slots=True)
+class Element:
+    """A container of a page. Its parent is its place in the page's list of elements, -1 for none."""
+
+    tag: str
+    path: str
+    parent: int
+    never: bool  # outside the article by its tag, or inside such an element
+    named: bool  # outside by its name, unless it holds the article
+    others: bool  # by readers or about other articles, or inside such an element
+    size: int = 0
+    core: bool = False  # is or holds the article
+
+
+def _outside(elements: list[Element], texts: list[tuple[int, str]]) -> list[bool]:
+    """Which elements lie outside the article."""
+    for at, text in texts:
+        if at >= 0:
+            elements[at].size += len(text)
+    total = sum(len(text) for _, text in texts)
+    for e in reversed(elements):
+        if e.parent >= 0:
+            elements[e.parent].size += e.size
+    articles = [e for e in elements if e.tag == "article" and not (e.never or e.others)]
+    longest = max((e.size for e in articles), default=0)
+    for e in articles:  # short ones beside a long one are teasers
+        e.core = 2 * e.size >= longest
+    for e in elements:
+        e.core = e.core or (e.tag == "main" and not e.never)
+    for e in reversed(elements):
+        if e.core and e.parent >= 0:
+            elements[e.parent].core = True
+    outside: list[bool] = []
+    for e in elements:
+        stays = e.core or e.size > (MOST_OTHERS if e.others else MOST) * total
+        outside.append(e.never or (e.named and not stays) or (e.parent >= 0 and outside[e.parent]))
+    return outside
 
 
 def blocks(html: str) -> tuple[list[str], Counter]:
@@ -60,16 +106,16 @@ def blocks(html: str) -> tuple[list[str], Counter]:
 
     White space inside a block is one space.
     """
-    found: list[str] = []
-    paths: Counter = Counter()
-    stack: list[tuple[str, bool]] = []  # tag, outside the article
+    found: list[tuple[int, str]] = []  # place of the innermost element, text
+    elements: list[Element] = []
+    stack: list[int] = []  # places of the open elements
     parts: list[str] = []
 
     def close() -> None:
         if parts:
             text = " ".join("".join(parts).split())
-            if text and not (stack and stack[-1][1]):
-                found.append(text)
+            if text:
+                found.append((stack[-1] if stack else -1, text))
             parts.clear()
 
     for token in TOKEN.finditer(html):
@@ -87,19 +133,24 @@ def blocks(html: str) -> tuple[list[str], Counter]:
             continue
         if token["end"]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if elements[stack[i]].tag == tag:
                     del stack[i:]
                     break
             continue
         names = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token["attributes"]))))
-        within = any(t in ("article", "main") for t, _ in stack)
-        outside = tag in OUTSIDE or (tag == "header" and not within)
-        outside = outside or (tag not in ("html", "body") and bool(OUTSIDE_NAMES.search(names)))
-        stack.append((tag, outside or bool(stack and stack[-1][1])))
-        if not stack[-1][1]:
-            paths["/".join(name for name, _ in stack)] += 1
+        parent = stack[-1] if stack else -1
+        above = elements[parent] if stack else Element("", "", -1, False, False, False)
+        named = tag == "form" or (tag not in ("html", "body") and bool(OUTSIDE_NAMES.search(names)))
+        if tag == "header":
+            named = named or not any(elements[i].tag in ("article", "main") for i in stack)
+        others = above.others or (named and bool(OTHERS_NAMES.search(names)))
+        path = f"{above.path}/{tag}" if stack else tag
+        stack.append(len(elements))
+        elements.append(Element(tag, path, parent, above.never or tag in OUTSIDE, named, others))
     close()
-    return found, paths
+    outside = _outside(elements, found)
+    paths = Counter(e.path for e, out in zip(elements, outside) if not out)
+    return [text for at, text in found if at < 0 or not outside[at]], paths
 
 
 def _hash(text: str) -> int:
