@@ -28,7 +28,7 @@ from sparkinfer.llm.tables import corpus_table, stored
 
 #: Share of a host's pages that a template class covers, and pages needed before texts count as fixed.
 SUPPORT = 0.9
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 
 TOKEN = re.compile(
     r"""(?isx)
