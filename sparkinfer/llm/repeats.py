@@ -29,8 +29,9 @@ WINDOW = 13
 BEFORE, AFTER = 3, 3
 CHUNK_BYTES = 1 << 23
 MULTIPLIER = 0x9E3779B97F4A7C15
-PACKED = "bucket long, anchors binary, docs binary, starts binary, masks binary, windows binary"
-FIELDS = {"anchors": np.uint64, "docs": np.int64, "starts": np.int32, "masks": np.uint8, "windows": np.uint32}
+PACKED = "bucket long, docs binary, starts binary, masks binary, windows binary"
+#: Windows are compared across tasks by all 64 bits: fewer would match by chance where many share an anchor.
+FIELDS = {"docs": np.int64, "starts": np.int32, "masks": np.uint8, "windows": np.uint64}
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -148,11 +149,10 @@ def _entries(chunk: Chunk, docs: np.ndarray, buckets: int) -> Iterator[pa.Record
     for k in range(-BEFORE, AFTER):
         name = _mix(name, words[anchor[at] + k])
     columns = {
-        "anchors": name,
         "docs": docs[owner[at]],
         "starts": place[at],
         "masks": mask,
-        "windows": hashes[~repeated] >> np.uint64(32),
+        "windows": hashes[~repeated],
     }
     used = np.bitwise_count(mask.astype(np.uint8)).astype(np.int64)
     yield _rows((name >> np.uint64(8)).astype(np.int64) % buckets, columns, used)
@@ -174,10 +174,10 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table
-        anchors, owners, starts, masks, windows = (_unpacked(table, name) for name in FIELDS)
+        owners, starts, masks, windows = (_unpacked(table, name) for name in FIELDS)
         used = np.bitwise_count(masks).astype(np.int64)
         entry = np.repeat(np.arange(len(masks)), used)
-        repeated = _repeated(_mix(anchors[entry], windows.astype(np.uint64)), owners[entry])
+        repeated = _repeated(windows, owners[entry])
         # The k-th window of an entry stands for the k-th set bit of its mask.
         bits = np.unpackbits(masks, bitorder="little").reshape(-1, 8)
         gone = bits.copy()
