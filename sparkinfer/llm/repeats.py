@@ -120,8 +120,11 @@ def _marks(docs: np.ndarray, starts: np.ndarray, masks: np.ndarray, buckets: int
     return _rows(-1 - docs % buckets, {"docs": docs, "starts": starts, "masks": masks}, None)
 
 
-def _entries(chunk: Chunk, docs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a chunk by anchor, and those that repeat inside the chunk as removed."""
+def _entries(chunk: Chunk, docs: np.ndarray, known: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows of a chunk by anchor, and those that repeat inside the chunk as removed.
+
+    ``known`` tells which texts have a doc_id; the others take no part.
+    """
     sizes = np.diff(chunk.bounds)
     if len(chunk.starts) < WINDOW:
         return
@@ -129,7 +132,7 @@ def _entries(chunk: Chunk, docs: np.ndarray, buckets: int) -> Iterator[pa.Record
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(words)) - chunk.bounds[owner]
     count = len(words) - WINDOW + 1
-    whole = np.flatnonzero((owner[:count] == owner[WINDOW - 1 :]) & (docs[owner[:count]] >= 0))
+    whole = np.flatnonzero((owner[:count] == owner[WINDOW - 1 :]) & known[owner[:count]])
     if not len(whole):
         return
     hashes, anchor = _window_hashes(words)[whole], _anchors(words)[whole]
@@ -167,9 +170,11 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].fill_null(-1).to_numpy()
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"], size=CHUNK_BYTES):
-                yield from _entries(chunk, ids[chunk.first : chunk.first + len(chunk.bounds) - 1], buckets)
+                part = slice(chunk.first, chunk.first + len(chunk.bounds) - 1)
+                yield from _entries(chunk, ids[part], known[part], buckets)
 
     def compare(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
@@ -224,8 +229,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A word goes when a window that covers it also starts in a document with a smaller doc_id;
     windows are judged on the whole input. kept_text has one space between words. A null text
-    has no words. A row without doc_id (or with a negative one) keeps all its words and removes
-    none elsewhere. Rows of one doc_id must hold one text.
+    has no words. A row without doc_id keeps all its words and removes none elsewhere. Rows of one doc_id must hold one text.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -250,8 +254,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             }
         )
 
-    own = F.when(F.col("doc_id") >= 0, -1 - F.col("doc_id") % buckets)
-    own = F.coalesce(own, -1 - F.pmod(F.xxhash64("text"), F.lit(buckets)))
+    own = -1 - F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(buckets))
     texts = docs.withColumn("bucket", own).groupBy("bucket")
     return texts.cogroup(marks.groupBy("bucket")).applyInArrow(
         cut, "doc_id long, kept_text string, n_words long, n_removed long"
