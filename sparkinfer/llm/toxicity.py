@@ -4,9 +4,10 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary documen
 that the classes share, and then those that set the class apart. A short window of text that compresses
 better with the toxic dictionary sounds toxic. Windows are single words inside a fixed carrier text: a
 document's worst words then count, however long it is, and a word needs compressing only once. Characters
-are written with two bytes, so that a match of a short word saves more than it costs.
+are written with two bytes, so that a match of a short word saves more than it costs. Savings are also added up
+over the whole text, so that many mild words or a repeated one count as well.
 
-How far the worst windows must differ is calibrated by a logistic regression on the training documents.
+How much the worst windows and the sums weigh is calibrated by a logistic regression on the training documents.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,15 @@ CLASS_BYTES = 1 << 15
 LEAST_SHARE = 0.008
 LEAST_EVIDENCE = 15.0
 LEVEL = 16
-#: Bytes of a match that is taken without looking for a better one: less than the carrier, more than most words.
-LONG_MATCH = 48
 CARRIER = " the carrier of a single word 0123456789 "
 ENCODING = "utf-16-le"
 REMEMBERED_WORDS = 300_000
 WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
 FOLDS = 5
+#: What is measured of a text: its largest saving, the sum of its three largest, and the share of its different words
+#: that save two bytes; then over all its words the sums of savings from two and from three bytes on, the
+#: shares of such words, and the number of words. Sums and the number are logarithms.
+FEATURES = ("top", "top3", "share", "sum2", "sum3", "share2", "share3", "size")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -56,7 +60,6 @@ def word_savings(ordinary: bytes, toxic: bytes) -> Callable[[str], int]:
             LEVEL,
             source_size=128,
             dict_size=len(content),
-            target_length=LONG_MATCH,
             write_content_size=0,
             write_dict_id=0,
         )
@@ -80,13 +83,19 @@ class Distances:
     ordinary: bytes
     toxic: bytes
 
-    def features(self, text: str) -> tuple[float, float, float]:
-        """The largest saving, the sum of the three largest, and the share of words that save two bytes."""
-        words = set(re.findall(WORD, text.lower()))
+    def features(self, text: str) -> tuple[float, ...]:
+        """The measures that ``FEATURES`` names."""
+        words = re.findall(WORD, text.lower())
         if not words:
-            return 0.0, 0.0, 0.0
-        saved = sorted(map(word_savings(self.ordinary, self.toxic), words), reverse=True)
-        return float(saved[0]), float(sum(saved[:3])), sum(s >= 2 for s in saved) / len(saved)
+            return (0.0,) * len(FEATURES)
+        save = word_savings(self.ordinary, self.toxic)
+        by_word = {word: save(word) for word in set(words)}
+        best = sorted(by_word.values(), reverse=True)
+        two = [s for s in map(by_word.__getitem__, words) if s >= 2]
+        three = [s for s in two if s >= 3]
+        shares = len(two) / len(words), len(three) / len(words)
+        worst = float(best[0]), float(sum(best[:3])), sum(s >= 2 for s in best) / len(best)
+        return *worst, log1p(sum(two)), log1p(sum(three)), *shares, log1p(len(words))
 
 
 def _content(shared: list[str], own: list[str]) -> bytes:
@@ -149,11 +158,11 @@ def _measured(texts: DataFrame, distances: Distances, keep: str, kind: str) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([distances.features(text or "") for text in batch["text"].to_pylist()]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch[keep], *map(pa.array, rows.T.copy())], [keep, "top", "top3", "share"])
+            rows = np.array([distances.features(text or "") for text in batch["text"].to_pylist()]).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([batch[keep], *map(pa.array, rows.T.copy())], [keep, *FEATURES])
 
     return texts.select(keep, F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"{keep} {kind}, top double, top3 double, share double"
+        run, ", ".join([f"{keep} {kind}", *(f"{name} double" for name in FEATURES)])
     )
 
 
@@ -178,9 +187,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         weights = fit_logistic(rows[:, 1:], rows[:, 0])
     else:
         distances = Distances(_content([], []), _content([], []))
-        weights = np.array([np.log(max(share, 1e-6) / max(1 - share, 1e-6)), 0, 0, 0])
+        weights = np.array([np.log(max(share, 1e-6) / max(1 - share, 1e-6)), *[0] * len(FEATURES)])
     scored = _measured(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), distances, "doc_id", "long")
-    level = sum(float(w) * F.col(c) for w, c in zip(weights[1:], ("top", "top3", "share"))) + float(weights[0])
+    level = sum(float(w) * F.col(c) for w, c in zip(weights[1:], FEATURES)) + float(weights[0])
     score = 1 / (1 + F.exp(-level))
     return scored.select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
