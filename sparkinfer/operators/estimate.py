@@ -46,7 +46,7 @@ def normal_posterior(
     estimate: str,
     sigma: str,
     mu: float = 0.0,
-    tau: float = 0.035,
+    tau: float | Column = 0.035,
     shrink_scale: str | None = None,
 ) -> DataFrame:
     """Normal prior N(mu, tau^2) updated with an estimate of standard error ``sigma``.
@@ -54,11 +54,12 @@ def normal_posterior(
     Adds ``b`` = sigma^2 / (s^2 + tau^2), where s is ``shrink_scale`` if
     given and ``sigma`` otherwise, ``posterior_mean`` = b mu + (1 - b) estimate
     and ``posterior_se`` = sqrt(1 / (1/sigma^2 + 1/tau^2)), which is 0 at
-    sigma = 0. A NULL sigma gives NULL results.
+    sigma = 0. A NULL sigma gives NULL results. ``tau`` may be a column, for a prior that
+    differs by row.
     """
     s = F.col(sigma)
     scale = F.col(shrink_scale) if shrink_scale else s
-    tau2 = F.lit(tau * tau)
+    tau2 = F.lit(tau * tau)  # a column stays as it is
     return (
         df.withColumn("b", (s * s) / (scale * scale + tau2))
         .withColumn(

@@ -105,6 +105,26 @@ def _national() -> Column:
     return F.col("state") == F.lit(NATIONAL)
 
 
+def state_level() -> Column:
+    """True for polls of a whole state that have a spread."""
+    return (
+        F.col("spread").isNotNull()
+        & (F.col("state") != F.lit(NATIONAL))
+        & ~F.col("state").contains(DISTRICT_MARK)
+    )
+
+
+def scorable(days: int = FINAL_WEEK_DAYS) -> Column:
+    """True for final-week polls of a state or district whose sampling error is known."""
+    return (
+        (F.col("state") != F.lit(NATIONAL))
+        & F.col("state").isNotNull()
+        & F.col("spread").isNotNull()
+        & (F.col("samplesize") > 0)
+        & _final_week(days)
+    )
+
+
 def _current_with_contest(polls: DataFrame, contests: DataFrame) -> DataFrame:
     return with_contest(current_polls(polls), contests).withColumn("spread", spread_col())
 
@@ -210,11 +230,7 @@ def state_estimates_from(
     other states; ``weight`` comes from the current outcome of the state.
     """
     base = _current_with_contest(polls, contests).filter(
-        F.col("spread").isNotNull()
-        & (F.col("state") != F.lit(NATIONAL))
-        & ~F.col("state").contains(DISTRICT_MARK)
-        & _good_grade(grades)
-        & _final_week(days)
+        state_level() & _good_grade(grades) & _final_week(days)
     )
     per_state = base.groupBy("contest_id", "state").agg(
         F.avg("spread").alias("avg"),
@@ -361,13 +377,7 @@ def win_probability_from(
 
 def _scored_polls(polls: DataFrame, contests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Final-week state polls with their sampling interval and certified result."""
-    base = _current_with_contest(polls, contests).filter(
-        (F.col("state") != F.lit(NATIONAL))
-        & F.col("state").isNotNull()
-        & F.col("spread").isNotNull()
-        & (F.col("samplesize") > 0)
-        & _final_week()
-    )
+    base = _current_with_contest(polls, contests).filter(scorable())
     se = estimate.spread_sampling_se(F.col("spread"), F.col("samplesize"))
     intervals = (
         base.withColumn("se", se)
@@ -387,13 +397,7 @@ def _scored_polls(polls: DataFrame, contests: DataFrame, outcomes: DataFrame) ->
 
 def poll_intervals_from(polls: DataFrame, contests: DataFrame) -> DataFrame:
     """A 95% interval for every final-week state poll from its sample size alone."""
-    base = _current_with_contest(polls, contests).filter(
-        (F.col("state") != F.lit(NATIONAL))
-        & F.col("state").isNotNull()
-        & F.col("spread").isNotNull()
-        & (F.col("samplesize") > 0)
-        & _final_week()
-    )
+    base = _current_with_contest(polls, contests).filter(scorable())
     out = (
         base.withColumn("se", estimate.spread_sampling_se(F.col("spread"), F.col("samplesize")))
         .withColumn("lower", F.col("spread") - F.lit(Z_975) * F.col("se"))

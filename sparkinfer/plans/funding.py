@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkinfer.functions.stats import Z_975
 from sparkinfer.operators import association
 from sparkinfer.operators.relational import columns_matching, trim_fold
-from sparkinfer.sources.tables import read_table
+from sparkinfer.operators.stratified import common_odds_ratio
+from sparkinfer.sources.releases import check_funding_rounds
+from sparkinfer.sources.tables import checkpoint_shared, read_table
 
 SUCCESSES = ("awards_a", "awards_b")
 TRIALS = ("applications_a", "applications_b")
@@ -124,6 +127,44 @@ def funding_association_by_funder_year_from(rounds: DataFrame) -> DataFrame:
     return tested.select("funder", "year", *_TEST_COLUMNS)
 
 
+def funding_adjusted_odds_ratio_from(rounds: DataFrame) -> DataFrame:
+    """Per funder, the odds ratio of an award between groups a and b within the same discipline.
+
+    If one group applies more often in disciplines with few awards, the plain ratio
+    (``crude_odds_ratio``) shows a difference that no discipline has. ``beta`` is the log
+    odds ratio of a logistic model with a term for each discipline, ``se`` its standard error,
+    ``lower`` and ``upper`` the 95% interval; they are NULL where the counts fix no finite value.
+    Only consistent rounds count.
+    """
+    counts = {"yes_a": "awards_a", "yes_b": "awards_b"}
+    lost = {"no_a": ("applications_a", "awards_a"), "no_b": ("applications_b", "awards_b")}
+    strata = checkpoint_shared(
+        check_funding_rounds(rounds)
+        .filter("valid")
+        .groupBy("funder", "discipline_key")
+        .agg(
+            *[F.sum(c).alias(name) for name, c in counts.items()],
+            *[F.sum(F.col(n) - F.col(c)).alias(name) for name, (n, c) in lost.items()],
+        )
+    )
+    totals = strata.groupBy("funder").agg(
+        F.count(F.lit(1)).alias("n_disciplines"), *[F.sum(c).alias(c) for c in association.CELLS]
+    )
+    half = F.lit(Z_975) * F.col("se")
+    n_applications = F.col("yes_a") + F.col("no_a") + F.col("yes_b") + F.col("no_b")
+    return association.odds_ratio(totals).join(common_odds_ratio(strata, "funder"), on="funder", how="left").select(
+        "funder",
+        n_applications.alias("n_applications"),
+        "n_disciplines",
+        F.col("odds_ratio").alias("crude_odds_ratio"),
+        "beta",
+        "se",
+        F.exp("beta").alias("odds_ratio"),
+        F.exp(F.col("beta") - half).alias("lower"),
+        F.exp(F.col("beta") + half).alias("upper"),
+    )
+
+
 def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "funding_rounds")
 
@@ -179,3 +220,7 @@ def funding_association_by_discipline(spark: SparkSession, data_dir: str) -> Dat
 
 def funding_association_by_funder_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_association_by_funder_year_from(_rounds(spark, data_dir))
+
+
+def funding_adjusted_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_adjusted_odds_ratio_from(_rounds(spark, data_dir))

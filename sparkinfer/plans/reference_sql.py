@@ -761,7 +761,191 @@ SELECT funder, year, {_TEST_COLUMNS} FROM final
 """
 
 
+# --------------------------------------------------------------------------
+# Forecasts over time and past errors
+
+
+# The definition day by day: for every contest and day, pick the known releases anew.
+NATIONAL_FORECAST_HISTORY = f"""
+WITH days AS (
+  SELECT contest_id, CAST(unnest(generate_series(CAST(election_date - 130 AS TIMESTAMP),
+                                                 CAST(election_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM contests
+),
+national AS (SELECT DISTINCT poll_id FROM polls WHERE state = 'U.S.'),
+known AS (
+  SELECT d.day, p.*, {SPREAD} AS spread
+  FROM polls p JOIN national USING (poll_id) JOIN days d USING (contest_id)
+  WHERE CAST(p.published_at AS DATE) <= d.day
+  QUALIFY row_number() OVER (PARTITION BY poll_id, day ORDER BY version DESC) = 1
+),
+latest AS (
+  SELECT * FROM known
+  WHERE state = 'U.S.' AND {GOOD} AND spread IS NOT NULL AND enddate >= day - 8
+  QUALIFY enddate = max(enddate) OVER (PARTITION BY contest_id, day, pollster)
+),
+pooled AS (
+  SELECT contest_id, day, count(*) AS n, avg(spread) AS avg,
+         stddev_samp(spread) / sqrt(CAST(count(*) AS DOUBLE)) AS se
+  FROM latest GROUP BY contest_id, day
+),
+{_posterior('pooled', 'avg', 'se', 0.035,
+            'contest_id, day, n, avg, se, posterior_mean, posterior_se, p_lead')}
+"""
+
+NON_OVERLAPPING_POLLS = f"""
+WITH RECURSIVE {_CUR},
+fielded AS (
+  SELECT poll_id, contest_id, state, pollster_id, startdate, enddate FROM cur
+  WHERE state IS NOT NULL AND startdate <= enddate
+),
+kept AS (
+  SELECT * FROM fielded
+  QUALIFY row_number() OVER (PARTITION BY contest_id, state, pollster_id
+                             ORDER BY enddate DESC, startdate DESC, poll_id DESC) = 1
+  UNION ALL
+  SELECT * FROM (
+    SELECT f.* FROM kept k JOIN fielded f USING (contest_id, state, pollster_id)
+    WHERE f.enddate < k.startdate
+    QUALIFY row_number() OVER (PARTITION BY contest_id, state, pollster_id
+                               ORDER BY f.enddate DESC, f.startdate DESC, f.poll_id DESC) = 1
+  )
+)
+SELECT *, poll_id IN (SELECT poll_id FROM kept) AS kept FROM fielded
+"""
+
+# Every poll of the average is compared with every earlier scored poll of its source.
+HOUSE_CORRECTED_STATE_AVERAGES = f"""
+WITH {_CUR}, {_CO}, {_SCORED},
+past AS (
+  SELECT cur.pollster_id, s.contest_id, s.error, co.certified_at
+  FROM scored s JOIN cur USING (poll_id) JOIN co ON co.contest_id = s.contest_id AND co.state = s.state
+  WHERE s.error IS NOT NULL
+),
+used AS (
+  SELECT * FROM cp
+  WHERE spread IS NOT NULL AND state <> 'U.S.' AND NOT contains(state, 'CD') AND {GOOD} AND {FINAL_WEEK}
+),
+bias AS (
+  SELECT u.pollster_id, u.contest_id, avg(p.error) AS bias
+  FROM (SELECT DISTINCT pollster_id, contest_id, election_date FROM used) u
+  JOIN past p ON p.pollster_id = u.pollster_id AND p.contest_id <> u.contest_id
+    AND p.certified_at < CAST(u.election_date AS TIMESTAMPTZ)
+  GROUP BY u.pollster_id, u.contest_id HAVING count(*) >= 5
+),
+averages AS (
+  SELECT contest_id, state, count(*) AS n, count(bias) AS n_corrected, avg(spread) AS avg,
+         avg(spread - coalesce(bias, 0.0e0)) AS corrected_avg
+  FROM used LEFT JOIN bias USING (contest_id, pollster_id)
+  GROUP BY contest_id, state
+)
+SELECT a.*, co.actual_spread FROM averages a LEFT JOIN co USING (contest_id, state)
+"""
+
+POLLING_ERROR_COMPONENTS = f"""
+WITH {_CO}, {_SCORED},
+e AS (SELECT office, contest_id, state, error FROM scored JOIN contests USING (contest_id) WHERE error IS NOT NULL),
+m AS (
+  SELECT *, avg(error) OVER (PARTITION BY contest_id, state) AS ms,
+         avg(error) OVER (PARTITION BY contest_id) AS mc, avg(error) OVER (PARTITION BY office) AS m,
+         CAST(count(*) OVER (PARTITION BY contest_id, state) AS DOUBLE) AS ns,
+         CAST(count(*) OVER (PARTITION BY contest_id) AS DOUBLE) AS nc
+  FROM e
+),
+sums AS (
+  SELECT office, count(*) AS n, count(DISTINCT (contest_id, state)) AS s, count(DISTINCT contest_id) AS c,
+         avg(error) AS mean_error, sum((error - ms) ** 2) AS ss1, sum((ms - mc) ** 2) AS ss2,
+         sum((mc - m) ** 2) AS ss3, sum(ns / nc) AS q, sum(ns) AS s2, sum(nc) AS c2
+  FROM m GROUP BY office
+),
+v1 AS (
+  SELECT *, CASE WHEN n > s THEN ss1 / (n - s) END AS m1, CASE WHEN s > c THEN ss2 / (s - c) END AS m2,
+         CASE WHEN c > 1 THEN ss3 / (c - 1) END AS m3
+  FROM sums
+),
+v2 AS (SELECT *, CASE WHEN s > c THEN (m2 - m1) * (s - c) / (n - q) END AS vs FROM v1),
+v3 AS (
+  SELECT *, CASE WHEN c > 1 THEN (m3 - m1 - vs * (q - s2 / n) / (c - 1)) * (c - 1) / (n - c2 / n) END AS vc
+  FROM v2
+)
+SELECT office, n AS n_polls, s AS n_pairs, c AS n_contests, mean_error, sqrt(m1) AS sd_poll,
+       CASE WHEN vs IS NOT NULL THEN sqrt(greatest(vs, 0.0e0)) END AS sd_state,
+       CASE WHEN vc IS NOT NULL THEN sqrt(greatest(vc, 0.0e0)) END AS sd_contest
+FROM v3
+"""
+
+STATE_ERROR_CORRELATIONS = f"""
+WITH {_CO}, {_SCORED},
+s AS (SELECT contest_id, state, avg(error) AS e FROM scored WHERE error IS NOT NULL GROUP BY contest_id, state)
+SELECT a.state AS state_1, b.state AS state_2, count(*) AS n_contests, avg(a.e) AS mean_error_1,
+       avg(b.e) AS mean_error_2,
+       CASE WHEN min(a.e) < max(a.e) AND min(b.e) < max(b.e) THEN corr(a.e, b.e) END AS correlation
+FROM s a JOIN s b ON a.contest_id = b.contest_id AND a.state < b.state
+GROUP BY a.state, b.state HAVING count(*) >= 2
+"""
+
+
+def _setting_posterior(tau: float, bias: float, days: int, good: bool) -> str:
+    """The state posteriors under one setting, with its values beside them."""
+    tau2 = _f(tau * tau)
+    return f"""
+SELECT {_f(tau)} AS tau, {_f(bias)} AS bias_sd, {days} AS days, {str(good).upper()} AS good_only, contest_id, state,
+       posterior_mean, posterior_se, {_prob_above_zero('posterior_mean', 'posterior_se')} AS p_carry
+FROM (
+  SELECT *, (1.0e0 - sigma * sigma / (sigma * sigma + {tau2})) * avg AS posterior_mean,
+         sigma * {_f(tau)} / sqrt(sigma * sigma + {tau2}) AS posterior_se
+  FROM (
+    SELECT *, sqrt(coalesce(sd, median(sd) OVER (PARTITION BY contest_id)) ** 2 / n + {_f(bias * bias)}) AS sigma
+    FROM (
+      SELECT contest_id, state, avg(spread) AS avg, stddev_samp(spread) AS sd, count(*) AS n
+      FROM cp
+      WHERE spread IS NOT NULL AND state <> 'U.S.' AND NOT contains(state, 'CD')
+        AND enddate >= election_date - {days} AND ({GOOD if good else 'TRUE'})
+      GROUP BY contest_id, state
+    )
+  )
+)"""
+
+
+_EVERY_SETTING = " UNION ALL ".join(
+    _setting_posterior(tau, bias, days, good)
+    for tau in (0.02, 0.035)
+    for bias in (0.0, 0.025, 0.03)
+    for days in (8, 130)
+    for good in (False, True)
+)
+
+BACKTEST_FORECAST_SETTINGS = f"""
+WITH {_CUR}, {_CO},
+posteriors AS ({_EVERY_SETTING}),
+cases AS (
+  SELECT p.*, actual_spread, CASE WHEN actual_a > actual_b THEN 1.0e0 ELSE 0.0e0 END AS won
+  FROM posteriors p JOIN co USING (contest_id, state)
+  WHERE actual_a <> actual_b AND p_carry IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY contest_id, state) = 24
+),
+scores AS (
+  SELECT tau, bias_sd, days, good_only, count(won) AS n_scored, avg((p_carry - won) ** 2) AS brier,
+         avg(CASE WHEN actual_spread BETWEEN posterior_mean - 1.96e0 * posterior_se
+                                     AND posterior_mean + 1.96e0 * posterior_se THEN 1.0e0 ELSE 0.0e0 END) AS coverage
+  FROM (SELECT DISTINCT tau, bias_sd, days, good_only FROM posteriors)
+  LEFT JOIN cases USING (tau, bias_sd, days, good_only)
+  GROUP BY tau, bias_sd, days, good_only
+)
+SELECT tau, bias_sd, days, good_only, n_scored, CASE WHEN n_scored > 0 THEN brier END AS brier,
+       CASE WHEN n_scored > 0 THEN coverage END AS coverage,
+       CAST(row_number() OVER (ORDER BY brier, tau, bias_sd, days, good_only) AS INTEGER) AS rank
+FROM scores
+"""
+
+
 BY_QUERY: dict[str, str] = {
+    "national_forecast_history": NATIONAL_FORECAST_HISTORY,
+    "non_overlapping_polls": NON_OVERLAPPING_POLLS,
+    "house_corrected_state_averages": HOUSE_CORRECTED_STATE_AVERAGES,
+    "polling_error_components": POLLING_ERROR_COMPONENTS,
+    "state_error_correlations": STATE_ERROR_CORRELATIONS,
+    "backtest_forecast_settings": BACKTEST_FORECAST_SETTINGS,
     "ingest_poll_releases": INGEST_POLL_RELEASES,
     "current_outcomes": CURRENT_OUTCOMES,
     "validate_funding_rounds": VALIDATE_FUNDING_ROUNDS,
