@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkinfer.operators.relational import bounded_broadcast, trim_fold
 from sparkinfer.plans import elections
 from sparkinfer.sources import releases
+from sparkinfer.sources.batches import read_bucketed, write_bucketed
 from sparkinfer.sources.tables import read_table, run_folder
 
 MAX_BROADCAST_ROWS = elections.MAX_BROADCAST_ROWS
@@ -54,16 +55,13 @@ def poll_backtest_into(spark: SparkSession, scored: DataFrame, out_dir: str) ->
     join of polls and outcomes runs once.
     """
     errors_path = f"{out_dir}/poll_errors"
-    releases.write_partitioned(
-        scored.select(*elections.POLL_ERROR_COLUMNS, "enddate", "pollster_id"), errors_path
-    )
-    errors = releases.read_partitioned(
-        spark, errors_path, (*elections.POLL_ERROR_COLUMNS, "enddate", "pollster_id")
-    )
+    rows = scored.select(*elections.POLL_ERROR_COLUMNS, "enddate", "pollster_id")
+    write_bucketed(rows, errors_path, "contest_id")
+    errors = read_bucketed(spark, [errors_path], rows.schema)
     summary = elections.poll_backtest_from(errors)
     summary_path = f"{out_dir}/coverage"
     summary.write.mode("overwrite").parquet(summary_path)
-    return spark.read.parquet(summary_path).select(
+    return spark.read.schema(summary.schema).parquet(summary_path).select(
         "contest_id", "n_polls", "n_missing", "coverage", "sign_hit_rate", "median_error"
     )
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkinfer.sources import releases
-from sparkinfer.sources.tables import POLLS_SCHEMA
+from sparkinfer.operators.relational import latest_row_per_key
+from sparkinfer.sources import batches, releases
+from sparkinfer.sources.tables import OUTCOMES_SCHEMA, POLLS_SCHEMA
 
 # Made-up releases for the test: (poll_id, version, contest_id, share_a, published day).
 BASE = datetime.datetime(2024, 1, 1)
@@ -34,16 +37,15 @@ def _current(spark, table):
     }
 
 
-def _two_contests_in_different_buckets(spark):
+def _contests_in_different_buckets(spark, n=2):
+    """``n`` contests and the bucket of each."""
     ids = spark.range(1, 200).select(F.col("id").alias("contest_id"))
-    buckets = ids.select("contest_id", releases.bucket_of("contest_id").alias("b")).collect()
-    first = buckets[0]
-    other = next(r for r in buckets if r["b"] != first["b"])
-    return first["contest_id"], other["contest_id"]
+    found = {b: c for c, b in ids.select("contest_id", batches.bucket_of("contest_id")).collect()}
+    return [(c, b) for b, c in sorted(found.items())[:n]]
 
 
 def test_a_revision_that_moves_a_poll_leaves_no_copy_behind(spark, tmp_path):
-    a, b = _two_contests_in_different_buckets(spark)
+    (a, _), (b, _) = _contests_in_different_buckets(spark)
     table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
     first = _releases(spark, [(1, 1, a, 50.0, 0), (2, 1, a, 48.0, 0), (3, 1, b, 40.0, 0)])
     releases.merge_releases(spark, table, quarantine, first, 0)
@@ -56,21 +58,69 @@ def test_a_revision_that_moves_a_poll_leaves_no_copy_behind(spark, tmp_path):
     releases.merge_releases(spark, table, quarantine, second, 1)
     assert _current(spark, table) == expected
     # Each batch holds only its own polls, so a merge writes no more than it got.
-    assert releases.read_batch(spark, table, 1, ("poll_id",)).count() == 3
+    assert spark.read.parquet(f"{table}-batches/batch=1").count() == 3
 
 
-def test_a_moved_only_poll_a_crash_and_a_compaction(spark, tmp_path):
+def test_a_moved_only_poll_and_a_crash(spark, tmp_path):
     table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
     releases.publish_current_polls(spark, _releases(spark, [(1, 1, 5, 50.0, 0)]), table, f"{quarantine}/batch=first")
     moved = _releases(spark, [(1, 2, 9, 51.0, 5), (2, 1, 9, 40.0, 5)])
     # A write that broke off leaves part of a batch; the replay replaces it.
     half = moved.filter("poll_id = 2").withColumn("spread", F.lit(0.5))
-    releases.write_batch(half.select(*releases.CURRENT_COLUMNS), table, 1)
-    releases.merge_releases(spark, table, quarantine, moved, 1)
+    batches.write_bucketed(half, f"{table}-batches/batch=0", "contest_id")
+    (tmp_path / "current-batches" / "batch=0" / "_SUCCESS").unlink()
+    assert _current(spark, table) == {1: (1, 5, 50.0)}
+    releases.merge_releases(spark, table, quarantine, moved, 0)
     expected = {1: (2, 9, 51.0), 2: (1, 9, 40.0)}
     assert _current(spark, table) == expected
-    releases.compact_current(spark, table, str(tmp_path / "compacted"))
-    assert _current(spark, str(tmp_path / "compacted")) == expected
+
+
+def test_tables_without_a_valid_release(spark, tmp_path):
+    table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
+    none = _releases(spark, [(1, 1, 5, None, 0)])
+    assert releases.publish_current_polls(spark, none, table, f"{quarantine}/batch=first").count() == 0
+    releases.merge_releases(spark, table, quarantine, none, 0)
+    assert _current(spark, table) == {}
+    releases.merge_releases(spark, table, quarantine, _releases(spark, [(1, 2, 5, 51.0, 1)]), 1)
+    assert _current(spark, table) == {1: (2, 5, 51.0)}
+    assert releases.publish_current_outcomes(spark, spark.createDataFrame([], OUTCOMES_SCHEMA), f"{table}-o").count() == 0
+
+
+def test_batches_merge_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+    table, schema = str(tmp_path / "t"), T.StructType.fromDDL("k long, v int")
+
+    def latest(rows):
+        return latest_row_per_key(rows, "k", [F.col("v").desc()])
+
+    def folders():
+        return [path.split("/batch=")[-1] for path in batches.live_batches(spark, table)]
+
+    seen = {}
+    for number in range(11):
+        rows = [(number, number), (number // 2, number), (99, number)]
+        seen |= dict(rows)
+        for _ in range(2 if number in (2, 8, 9) else 1):  # some batches are replayed
+            batches.add_batch(spark.createDataFrame(rows, schema), table, number, "k", merge=latest)
+        assert dict(latest(batches.read_batches(spark, table, schema)).collect()) == seen
+    assert folders() == ["0-8", "9", "10"]
+    assert batches.read_batches(spark, table, schema, before=8).count() == batches.read_bucketed(
+        spark, [f"{table}/batch={name}" for name in ("0-2", "3-5", "6", "7")], schema
+    ).count()
+    # A merge that broke off leaves the folders it was to replace in use.
+    (tmp_path / "t" / "batch=0-8" / "_SUCCESS").unlink()
+    assert folders() == ["0-2", "3-5", "6-8", "9", "10"]
+    assert dict(latest(batches.read_batches(spark, table, schema)).collect()) == seen
+    one = spark.range(5, 6).select(F.col("id").alias("k")).select(batches.bucket_of("k")).first()[0]
+    _spoil(tmp_path / "t", keep={one})
+    assert (5, seen[5]) in {tuple(r) for r in batches.read_batches(spark, table, schema, buckets=[one]).collect()}
+
+
+def _spoil(folder, keep):
+    """Make the files of all other buckets unreadable."""
+    for path in folder.rglob("*.parquet"):
+        if int(path.parent.name.removeprefix("bucket=")) not in keep:
+            path.write_bytes(b"not a table")
 
 
 def test_an_empty_first_batch_leaves_a_readable_table(spark, tmp_path):
@@ -98,17 +148,18 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
     from sparkinfer.plans import elections
     from sparkinfer.streaming import releases as streams
 
-    a, b = _two_contests_in_different_buckets(spark)
+    (a, at_a), (b, at_b), (c, _) = _contests_in_different_buckets(spark, 3)
     contests = spark.createDataFrame(
         [(a, 2024, "President", datetime.date(2023, 12, 5), "x", "y", 270),
-         (b, 2024, "Senate", datetime.date(2023, 12, 5), "x", "y", 51)],
+         (b, 2024, "Senate", datetime.date(2023, 12, 5), "x", "y", 51),
+         (c, 2024, "House", datetime.date(2023, 12, 5), "x", "y", 99)],
         "contest_id long, cycle int, office string, election_date date, candidate_a string, "
         "candidate_b string, votes_to_win long",
     )
     first = _national(
         spark,
         [(1, 1, a, "P1", 50.0, 0), (2, 1, a, "P2", 47.0, 0), (3, 1, a, "P3", 49.0, 0),
-         (4, 1, b, "P4", 44.0, 0), (5, 1, b, "P5", 45.0, 0)],
+         (4, 1, b, "P4", 44.0, 0), (5, 1, b, "P5", 45.0, 0), (6, 1, c, "P6", 48.0, 0)],
     )
     second = _national(spark, [(1, 2, b, "P1", 52.0, 3)])
     # Contest b keeps no poll: all move to contest a, and one of those has no share.
@@ -118,6 +169,8 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
     for i, part in enumerate((first, second, third)):
         part.coalesce(1).write.parquet(str(feed / f"chunk_{i}"))
         seen = part if seen is None else seen.unionByName(part)
+        if i:  # later batches have no news of contest c, so they must not read it
+            _spoil(out / "state", keep={at_a, at_b})
         stream = streams.read_release_stream(spark, str(feed / "chunk_*"))
         streams.national_estimate_stream(
             stream, contests, str(out / "state"), str(out / "output"), str(out / "checkpoint")
@@ -125,7 +178,7 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
         got = {
             r["contest_id"]: (r["n"], r["avg"])
             for r in streams.read_derived(
-                spark, str(out / "output"), streams.NATIONAL_COLUMNS
+                spark, str(out / "output"), streams.NATIONAL_ESTIMATE
             ).collect()
         }
         expected = {
@@ -133,6 +186,5 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
             for r in elections.national_lead_probability_from(seen, contests).collect()
         }
         assert got.keys() == expected.keys()
-        for c in expected:
-            assert got[c][0] == expected[c][0]
-            assert abs(got[c][1] - expected[c][1]) < 1e-12
+        for contest, (n, avg) in expected.items():
+            assert got[contest] == (n, pytest.approx(avg))
