@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkinfer.functions.stats import student_t_two_sided
+from sparkinfer.operators.selection import quantiles_of_counts, value_counts
 from sparkinfer.sources.tables import checkpoint_shared
 
 
@@ -114,47 +115,30 @@ def sturges_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Box-plot statistics per group.
 
-    Exact quartiles (linear interpolation at 1 + p(n-1), as Spark's
-    ``percentile``), outliers beyond 1.5 IQR from the box, whiskers at the
+    Exact quartiles (linear interpolation at 1 + p(n-1)), outliers beyond 1.5 IQR from the box, whiskers at the
     furthest non-outlier values (never inside the box), and the mean.
     Columns: ``*by, n, mean_error, q1, median, q3, whisker_low, whisker_high,
     n_outliers`` (the mean keeps the name of the error it usually summarises).
 
-    ``percentile`` keeps one count per distinct value of a group, so its
-    memory follows the number of distinct values, not rows.
+    Everything follows from one count per distinct value, so ``df`` is read once and no
+    task holds a whole group.
     """
-    qs = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(value).alias("mean_error"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    qs = qs.select(
-        *by,
-        "n",
-        "mean_error",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = qs.select(
-        *by,
-        (F.col("q1") - F.lit(1.5) * iqr).alias("_low_fence"),
-        (F.col("q3") + F.lit(1.5) * iqr).alias("_high_fence"),
-    )
-    v = F.col(value)
-    outlier = (v < F.col("_low_fence")) | (v > F.col("_high_fence"))
-    tails = (
-        df.select(*by, value)
-        .join(fences, on=list(by), how="inner")
-        .groupBy(*by)
+    counts = value_counts(df, value, by)
+    qs = quantiles_of_counts(counts, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fenced = counts.join(qs, on=list(by)).withColumn("_margin", F.lit(1.5) * (F.col("q3") - F.col("q1")))
+    v = F.col("_v")
+    outlier = (v < F.col("q1") - F.col("_margin")) | (v > F.col("q3") + F.col("_margin"))
+    boxes = (
+        fenced.filter(v.isNotNull())
+        .groupBy(*by, "n", "q1", "median", "q3")
         .agg(
+            (F.sum(v * F.col("_c")) / F.sum("_c")).alias("mean_error"),
             F.min(F.when(~outlier, v)).alias("_min_in"),
             F.max(F.when(~outlier, v)).alias("_max_in"),
-            F.count(F.when(outlier, F.lit(1))).alias("n_outliers"),
+            F.sum(F.when(outlier, F.col("_c")).otherwise(0)).alias("n_outliers"),
         )
     )
-    return qs.join(tails, on=list(by), how="inner").select(
+    return boxes.select(
         *by,
         "n",
         "mean_error",

@@ -42,6 +42,7 @@ from sparkinfer.operators.relational import (
     rows_of_large_groups,
     share,
 )
+from sparkinfer.operators.selection import quantiles_of_counts, value_counts
 from sparkinfer.sources.tables import read_table
 
 NATIONAL = "U.S."
@@ -432,13 +433,13 @@ def interval_coverage_from(scored: DataFrame) -> DataFrame:
 def poll_backtest_from(scored: DataFrame) -> DataFrame:
     """Per contest: polls, polls without an outcome, coverage, winner-call rate, median error."""
     matched = F.col("actual_spread").isNotNull()
-    return scored.groupBy("contest_id").agg(
+    rates = scored.groupBy("contest_id").agg(
         F.count(F.lit(1)).alias("n_polls"),
         F.count(F.when(~matched, F.lit(1))).alias("n_missing"),
         share(F.when(matched, F.coalesce(F.col("hit"), F.lit(False)))).alias("coverage"),
         share(F.when(matched, F.coalesce(F.col("sign_hit"), F.lit(False)))).alias("sign_hit_rate"),
-        F.median(F.when(matched, F.col("error"))).alias("median_error"),
     )
+    return _with_median_error(rates, value_counts(scored, "error", ["contest_id"]), ["contest_id"])
 
 
 def _ranked_share(
@@ -488,13 +489,21 @@ def top_pollsters_by_coverage_from(scored: DataFrame) -> DataFrame:
     return coverage_by_pollster_from(scored).filter(F.col("rank") <= 6)
 
 
+def _with_median_error(groups: DataFrame, counts: DataFrame, by: list[str]) -> DataFrame:
+    """Add the exact median of the counted errors; NULL for groups without any."""
+    medians = quantiles_of_counts(counts, by, {"median_error": 0.5}).drop("n")
+    return groups.join(medians, on=by, how="left")
+
+
 def median_error_from(scored: DataFrame) -> DataFrame:
     """Per contest: exact median signed error over polls with an outcome."""
-    return scored.groupBy("contest_id").agg(
-        F.count("error").alias("n"),
-        (F.count(F.lit(1)) - F.count("error")).alias("n_missing"),
-        F.median("error").alias("median_error"),
+    counts = value_counts(scored, "error", ["contest_id"])
+    known = F.col("_v").isNotNull()
+    groups = counts.groupBy("contest_id").agg(
+        F.sum(F.when(known, F.col("_c")).otherwise(0)).alias("n"),
+        F.sum(F.when(~known, F.col("_c")).otherwise(0)).alias("n_missing"),
     )
+    return _with_median_error(groups, counts, ["contest_id"])
 
 
 _BOX_COLUMNS = (
@@ -607,12 +616,15 @@ def error_by_region_from(scored: DataFrame, units: DataFrame) -> DataFrame:
         units.filter(F.col("region").isNotNull()).select("state", "region"), MAX_BROADCAST_ROWS
     )
     rows = scored.filter(F.col("error").isNotNull()).join(regions, on="state", how="inner")
-    return rows.groupBy("contest_id", "region").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("error").alias("mean_error"),
-        F.median("error").alias("median_error"),
-        share(F.col("error") > 0).alias("share_a_overrated"),
+    by = ["contest_id", "region"]
+    counts = value_counts(rows, "error", by)
+    n = F.sum("_c")
+    groups = counts.groupBy(*by).agg(
+        n.alias("n"),
+        (F.sum(F.col("_v") * F.col("_c")) / n).alias("mean_error"),
+        (F.sum(F.when(F.col("_v") > 0, F.col("_c")).otherwise(0)) / n).alias("share_a_overrated"),
     )
+    return _with_median_error(groups, counts, by).select(*by, "n", "mean_error", "median_error", "share_a_overrated")
 
 
 def forecast_scorecard_from(nlp: DataFrame, outcomes: DataFrame) -> DataFrame:
