@@ -23,6 +23,8 @@ NGRAMS = (1, 2)
 #: Values that may be sorted in one place to find the k-th largest.
 SORTED_AT_ONCE = 10_000
 SEED = 7
+#: Good documents at most that the target model is counted on, the first by a hash of their id.
+TARGET_DOCUMENTS = 100_000
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -80,16 +82,20 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = SEED) -> DataFrame:
+def resample(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = SEED, most: int = TARGET_DOCUMENTS
+) -> DataFrame:
     """Per row of ``docs``: doc_id, log_weight, sampling_key and kept.
 
     ``share`` of the rows are kept, those with the largest keys (and any that tie with the last). By default it
     is the share of good documents (quality 1) among the labelled ones. Null labels are ignored; without
-    labels everything is kept. A null text has weight 1.
+    labels everything is kept. A null text has weight 1. The target model is counted on at most ``most`` good
+    documents, so their ids go to every task and no text is shuffled; the model of raw text covers all rows.
     """
     good, rated = labels.agg(F.count_if(F.col("quality") == 1), F.count("quality")).first()
     share = good / rated if share is None and rated else 1.0 if share is None else share
-    target = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    good_ids = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    target = F.broadcast(good_ids.orderBy(F.xxhash64("_good"), "_good").limit(most))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = texts.join(target, texts["doc_id"] == target["_good"], "left")
     raw, chosen = ngram_counts(marked.withColumn("is_target", F.col("_good").isNotNull())) + 1.0
