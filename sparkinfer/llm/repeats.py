@@ -29,9 +29,10 @@ WINDOW = 13
 BEFORE, AFTER = 3, 3
 CHUNK_BYTES = 1 << 23
 MULTIPLIER = 0x9E3779B97F4A7C15
-PACKED = "bucket long, docs binary, starts binary, masks binary, windows binary"
+PACKED = "bucket long, docs binary, texts binary, starts binary, masks binary, windows binary"
 #: Windows are compared across tasks by all 64 bits: fewer would match by chance where many share an anchor.
-FIELDS = {"docs": np.int64, "starts": np.int32, "masks": np.uint8, "windows": np.uint64}
+#: Beside its doc_id, a hash of the text says which row a window is from, if several rows have one doc_id.
+FIELDS = {"docs": np.int64, "texts": np.int32, "starts": np.int32, "masks": np.uint8, "windows": np.uint64}
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,12 +116,16 @@ def _rows(buckets: np.ndarray, columns: dict[str, np.ndarray], used: np.ndarray
     return pa.RecordBatch.from_pydict(fields)
 
 
-def _marks(docs: np.ndarray, starts: np.ndarray, masks: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _marks(
+    docs: np.ndarray, texts: np.ndarray, starts: np.ndarray, masks: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     """Removed windows, packed by the bucket of their document: -1 - doc_id modulo ``buckets``."""
-    return _rows(-1 - docs % buckets, {"docs": docs, "starts": starts, "masks": masks}, None)
+    return _rows(-1 - docs % buckets, {"docs": docs, "texts": texts, "starts": starts, "masks": masks}, None)
 
 
-def _entries(chunk: Chunk, docs: np.ndarray, known: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _entries(
+    chunk: Chunk, docs: np.ndarray, texts: np.ndarray, known: np.ndarray, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """The windows of a chunk by anchor, and those that repeat inside the chunk as removed.
 
     ``known`` tells which texts have a doc_id; the others take no part.
@@ -144,7 +149,7 @@ def _entries(chunk: Chunk, docs: np.ndarray, known: np.ndarray, buckets: int) ->
     if repeated.any():
         gone = np.bitwise_or.reduceat(np.where(repeated, bit, 0), first)
         some = gone > 0
-        yield _marks(docs[owner[first][some]], place[first][some], gone[some], buckets)
+        yield _marks(docs[owner[first][some]], texts[owner[first][some]], place[first][some], gone[some], buckets)
     mask = np.bitwise_or.reduceat(np.where(repeated, 0, bit), first)
     some = mask > 0
     at, mask = first[some], mask[some]
@@ -153,6 +158,7 @@ def _entries(chunk: Chunk, docs: np.ndarray, known: np.ndarray, buckets: int) ->
         name = _mix(name, words[anchor[at] + k])
     columns = {
         "docs": docs[owner[at]],
+        "texts": texts[owner[at]],
         "starts": place[at],
         "masks": mask,
         "windows": hashes[~repeated],
@@ -172,14 +178,15 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             ids = batch["doc_id"].fill_null(0).to_numpy()
             known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            texts = batch["text_hash"].to_numpy()
             for chunk in chunks(batch["text"], size=CHUNK_BYTES):
                 part = slice(chunk.first, chunk.first + len(chunk.bounds) - 1)
-                yield from _entries(chunk, ids[part], known[part], buckets)
+                yield from _entries(chunk, ids[part], texts[part], known[part], buckets)
 
     def compare(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table
-        owners, starts, masks, windows = (_unpacked(table, name) for name in FIELDS)
+        owners, texts, starts, masks, windows = (_unpacked(table, name) for name in FIELDS)
         used = np.bitwise_count(masks).astype(np.int64)
         entry = np.repeat(np.arange(len(masks)), used)
         repeated = _repeated(windows, owners[entry])
@@ -191,20 +198,21 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
         some = gone > 0
         if not some.any():
             return table.slice(0, 0)
-        return pa.Table.from_batches([_marks(owners[some], starts[some], gone[some], buckets)]).cast(table.schema)
+        return pa.Table.from_batches([_marks(owners[some], texts[some], starts[some], gone[some], buckets)]).cast(table.schema)
 
-    packed = docs.select("doc_id", "text").mapInArrow(split, PACKED)
+    packed = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).mapInArrow(split, PACKED)
     return packed.groupBy("bucket").applyInArrow(compare, PACKED)
 
 
-def _covered(table: pa.Table) -> dict[int, np.ndarray]:
-    """By doc_id, the first words of its removed windows."""
-    owners, starts, masks = (_unpacked(table, name) for name in ("docs", "starts", "masks"))
+def _covered(table: pa.Table) -> dict[tuple[int, int], np.ndarray]:
+    """By doc_id and text hash, the first words of the removed windows."""
+    owners, texts, starts, masks = (_unpacked(table, name) for name in ("docs", "texts", "starts", "masks"))
     entry, bit = np.nonzero(np.unpackbits(masks, bitorder="little").reshape(-1, 8))
-    owners, starts = owners[entry], starts[entry] + bit
-    order = np.argsort(owners, kind="stable")
-    ids, first = np.unique(owners[order], return_index=True)
-    return dict(zip(ids.tolist(), np.split(starts[order], first[1:])))
+    owners, texts, starts = owners[entry], texts[entry], starts[entry] + bit
+    order = np.lexsort((texts, owners))
+    owners, texts, starts = owners[order], texts[order], starts[order]
+    first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(texts) != 0))[: len(owners)])
+    return dict(zip(zip(owners[first].tolist(), texts[first].tolist()), np.split(starts, first[1:])))
 
 
 def _kept(chunk: Chunk, text: int, windows: np.ndarray | None) -> tuple[int, int, bytes]:
@@ -229,7 +237,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A word goes when a window that covers it also starts in a document with a smaller doc_id;
     windows are judged on the whole input. kept_text has one space between words. A null text
-    has no words. A row without doc_id keeps all its words and removes none elsewhere. Rows of one doc_id must hold one text.
+    has no words. A row without doc_id keeps all its words and removes none elsewhere. Rows
+    with the same doc_id are judged one by one and remove nothing from each other.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -239,11 +248,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         windows = _covered(marks)
         texts = texts.combine_chunks()
-        ids, rows = texts["doc_id"].to_pylist(), []
+        ids, hashes, rows = texts["doc_id"].to_pylist(), texts["text_hash"].to_pylist(), []
         if len(ids):
             for chunk in chunks(texts["text"].combine_chunks()):
                 for i in range(len(chunk.bounds) - 1):
-                    rows.append(_kept(chunk, i, windows.get(ids[chunk.first + i])))
+                    rows.append(_kept(chunk, i, windows.get((ids[chunk.first + i], hashes[chunk.first + i]))))
         total, removed, kept = zip(*rows) if rows else ((), (), ())
         return pa.table(
             {
@@ -255,7 +264,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         )
 
     own = -1 - F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(buckets))
-    texts = docs.withColumn("bucket", own).groupBy("bucket")
+    texts = docs.withColumns({"bucket": own, "text_hash": F.hash("text")}).groupBy("bucket")
     return texts.cogroup(marks.groupBy("bucket")).applyInArrow(
         cut, "doc_id long, kept_text string, n_words long, n_removed long"
     )
