@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from math import log1p
 
 import numpy as np
@@ -99,8 +100,13 @@ class Distances:
 
 
 def _content(shared: list[str], own: list[str]) -> bytes:
-    """A dictionary: what stands last is cheapest to refer to."""
-    own_part = f" {' '.join(own)} ".encode(ENCODING)[-CLASS_BYTES:].rjust(CLASS_BYTES, b".")
+    """A dictionary: what stands last is cheapest to refer to.
+
+    The class's own words take up to ``CLASS_BYTES``; the first ones are left out if there are more.
+    """
+    room = accumulate(len(f"{word} ".encode(ENCODING)) for word in reversed(own))
+    fitting = sum(size < CLASS_BYTES - 2 for size in room)
+    own_part = f" {' '.join(own[len(own) - fitting :])} ".encode(ENCODING).rjust(CLASS_BYTES, b".")
     return " ".join(shared).encode(ENCODING) + own_part + CARRIER.encode(ENCODING)
 
 
@@ -120,7 +126,7 @@ def train_distances(training: DataFrame) -> Distances:
     def part(k: str, n: int) -> str:
         """Log-likelihood of ``k`` hits in ``n`` documents over that at the shared rate."""
         expected = f"({n} * (t + o) / {toxic + ordinary})"
-        return f"coalesce({k} * ln({k} / {expected}), 0) + coalesce(({n} - {k}) * ln(({n} - {k}) / ({n} - {expected})), 0)"
+        return f"coalesce({k} * ln({k} / {expected}), 0) + coalesce(({n} - {k}) * ln(({n} - {k}) / nullif({n} - {expected}, 0)), 0)"
 
     evidence = F.expr(f"2 * ({part('t', toxic)} + {part('o', ordinary)})")
     more_toxic = F.col("t") * ordinary > F.col("o") * toxic
@@ -170,7 +176,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     """Per row of ``docs``: doc_id, held_out, score (0 to 1) and predicted (score of 0.5 or more).
 
     Learns from at most ``most`` toxic and as many ordinary rows of ``labels`` (doc_id, toxic), none of them
-    held out; null labels are ignored. Without both classes, every score is the share of toxic labels.
+    held out; null labels are ignored. Without both classes, every score is the share of toxic labels. Null and
+    empty texts all get one score, that of a text without any sign of toxicity. Other columns are ignored.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", F.col("toxic").cast("int"))
     order = (F.xxhash64("doc_id"), "doc_id")
@@ -178,7 +185,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         usable.where("toxic = 0").orderBy(*order).limit(most)
     )
     # At most 2 * most short rows.
-    training = stored(docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity")
+    texts = docs.where("text is not null").select("doc_id", "text")
+    training = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity")
     classes = dict(training.groupBy("toxic").count().collect())
     share = classes.get(1, 0) / max(sum(classes.values()), 1)
     if len(classes) == 2:
