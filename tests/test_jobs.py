@@ -22,7 +22,7 @@ from sparkinfer.plans.reference_sql import (
     STATE_POSTERIORS,
     STATE_POSTERIORS_WITH_BIAS,
 )
-from sparkinfer.sources import releases
+from sparkinfer.sources import batches
 from tests import bruteforce
 from tests.compare import duckdb_rows
 from tests.test_stats import _t_tail_by_integration
@@ -269,7 +269,7 @@ def test_ingest_writes_partitioned_table_and_quarantine(spark, odd_dir, tmp_path
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     folders = [p.name for p in (tmp_path / "ingest" / "current").iterdir() if p.is_dir()]
     assert folders and all(f.startswith("bucket=") for f in folders)
-    assert all(0 <= int(f.split("=")[1]) < releases.BUCKETS for f in folders)
+    assert all(0 <= int(f.split("=")[1]) < batches.BUCKETS for f in folders)
     stored = spark.read.parquet(f"{out}/current")
     assert stored.groupBy("contest_id").agg(F.countDistinct("bucket").alias("k")).filter("k > 1").count() == 0
     quarantine = spark.read.parquet(f"{out}/quarantine")
