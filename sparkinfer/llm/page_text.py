@@ -4,7 +4,7 @@ Pages of a host come from one template. What belongs to it occurs equally often
 tokens (elements by their path, and whole text blocks) have the same occurrence vector over the host's
 pages: they form an equivalence class (Arasu and Garcia-Molina, 2003). Vectors are compared by a hash that adds
 up over pages, so a host of any size needs no gathering. The fixed texts of the classes that cover nearly all
-pages are dropped. All other text stays, wherever it stands: a headline or lead may lie outside the element
+pages frame the slots, whose text is extracted, wherever it stands: a headline or lead may lie outside the element
 with most of the article.
 
 Menus, adverts, comments and the like are recognised by their elements' names, classes and roles. Layout
@@ -33,9 +33,9 @@ LEAST_PAGES = 3
 TOKEN = re.compile(
     r"""(?isx)
     <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    | <[!?][^>]*>
+    | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^<>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)>
+    | <[!?][^<>]*+>
     | (?P<text>[^<]+|<)
     """
 )
@@ -45,9 +45,10 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = set(
-    "html body main article section div nav header footer aside form ul ol dl table menu dialog figure".split()
+    "html body main article section div nav header footer aside form ul ol dl table menu dialog figure button select "
+    "datalist".split()
 )
-OUTSIDE = {"nav", "footer", "aside", "menu", "dialog"}
+OUTSIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "datalist"}
 OUTSIDE_NAMES = re.compile(
     r"""(?ix)(?:^|[\s_-])(?:
     ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|complementary|menu|nav\w*|breadcrumbs?|footer|contentinfo
@@ -72,6 +73,7 @@ class Element:
     never: bool  # outside the article by its tag, or inside such an element
     named: bool  # outside by its name, unless it holds the article
     others: bool  # by readers or about other articles, or inside such an element
+    inner: bool  # an article or main element, or inside one
     size: int = 0
     core: bool = False  # is or holds the article
 
@@ -101,10 +103,10 @@ def _outside(elements: list[Element], texts: list[tuple[int, str]]) -> list[bool
     return outside
 
 
-def blocks(html: str) -> tuple[list[str], Counter]:
+def blocks(html: str) -> tuple[list[tuple[int, str]], Counter]:
     """The text blocks outside menus and the like, and how often each path of elements occurs.
 
-    White space inside a block is one space.
+    A block has the number of its innermost element and its text, with one space for white space.
     """
     found: list[tuple[int, str]] = []  # place of the innermost element, text
     elements: list[Element] = []
@@ -139,18 +141,19 @@ def blocks(html: str) -> tuple[list[str], Counter]:
             continue
         names = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token["attributes"]))))
         parent = stack[-1] if stack else -1
-        above = elements[parent] if stack else Element("", "", -1, False, False, False)
+        above = elements[parent] if stack else Element("", "", -1, False, False, False, False)
         named = tag == "form" or (tag not in ("html", "body") and bool(OUTSIDE_NAMES.search(names)))
         if tag == "header":
-            named = named or not any(elements[i].tag in ("article", "main") for i in stack)
+            named = named or not above.inner
         others = above.others or (named and bool(OTHERS_NAMES.search(names)))
-        path = f"{above.path}/{tag}" if stack else tag
+        path = xxhash.xxh64_hexdigest(f"{above.path}/{tag}")  # of one length, however deep the element lies
         stack.append(len(elements))
-        elements.append(Element(tag, path, parent, above.never or tag in OUTSIDE, named, others))
+        inner = above.inner or tag in ("article", "main")
+        elements.append(Element(tag, path, parent, above.never or tag in OUTSIDE, named, others, inner))
     close()
     outside = _outside(elements, found)
     paths = Counter(e.path for e, out in zip(elements, outside) if not out)
-    return [text for at, text in found if at < 0 or not outside[at]], paths
+    return [(at, text) for at, text in found if at < 0 or not outside[at]], paths
 
 
 def _hash(text: str) -> int:
@@ -168,7 +171,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
         for batch in batches:
             stories, tokens = [], []
             for html in batch["html"].to_pylist():
-                found, paths = blocks(html or "")
+                placed, paths = blocks(html or "")
+                found = [text for _, text in placed]
                 texts = Counter(map(_hash, found))
                 stories.append(_hash(max(found, key=len, default="")))
                 tokens.append(
@@ -207,9 +211,19 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, fixed: set[int]) -> str:
-    """The blocks that are not template texts."""
+    """The blocks of the template's slots.
+
+    In each element, the slot reaches from the first to the last block that isn't a template text. A
+    fixed text inside it, such as a subheading that all pages share, belongs to the article.
+    """
     found, _ = blocks(html)
-    return "\n\n".join(text for text in found if not fixed or _hash(text) not in fixed)
+    own = [_hash(text) not in fixed for _, text in found] if fixed else [True] * len(found)
+    first, last = {}, {}
+    for i, (element, _) in enumerate(found):
+        if own[i]:
+            first.setdefault(element, i)
+            last[element] = i
+    return "\n\n".join(text for i, (at, text) in enumerate(found) if at in first and first[at] <= i <= last[at])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
