@@ -60,6 +60,28 @@ def totals_before(
     )
 
 
+def recent_totals_of_others(
+    df: DataFrame, by: Sequence[str], member: str, day: str, days: int, sums: Sequence[str]
+) -> DataFrame:
+    """For every (``*by``, ``member``, ``day``), the ``sums`` over other members' rows of the ``days`` before.
+
+    The day itself doesn't count. ``others`` is the number of such rows; groups without any are
+    absent. Rows are first added up by member and day, and a member's own totals are taken off everybody's,
+    so no row is paired with another one.
+    """
+    own = df.groupBy(*by, member, day).agg(F.count(F.lit(1)).alias("others"), *[F.sum(c).alias(c) for c in sums])
+    names = ["others", *sums]
+    everybody = own.groupBy(*by, day).agg(*[F.sum(c).alias(c) for c in names])
+
+    def before(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+
+    all_before = everybody.select(*by, day, *[F.sum(c).over(before(*by)).alias(f"_all_{c}") for c in names])
+    own_before = own.select(*by, member, day, *[F.sum(c).over(before(*by, member)).alias(f"_own_{c}") for c in names])
+    rest = [(F.col(f"_all_{c}") - F.coalesce(f"_own_{c}", F.lit(0))).alias(c) for c in names]
+    return own_before.join(all_before, on=[*by, day]).select(*by, member, day, *rest).filter("others > 0")
+
+
 def latest_disjoint(df: DataFrame, by: Sequence[str], start: str, end: str, key: str) -> DataFrame:
     """The ``key`` of the rows kept when each group's periods are taken from the latest back.
 

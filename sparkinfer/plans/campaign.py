@@ -1,4 +1,4 @@
-"""Jobs that follow a campaign over time: the forecast of each day and polls that don't overlap."""
+"""Jobs that follow a campaign over time: daily forecasts, polls that don't overlap, and sources that copy others."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkinfer.operators import estimate
-from sparkinfer.operators.history import latest_disjoint, utc_day, with_validity
+from sparkinfer.operators.history import latest_disjoint, recent_totals_of_others, utc_day, with_validity
 from sparkinfer.operators.relational import rows_at_group_max
 from sparkinfer.plans.elections import (
     FINAL_WEEK_DAYS,
@@ -21,6 +21,7 @@ from sparkinfer.plans.elections import (
     spread_col,
     with_contest,
 )
+from sparkinfer.sources.releases import current_valid_releases
 from sparkinfer.sources.tables import read_table
 
 
@@ -82,6 +83,36 @@ def non_overlapping_polls_from(polls: DataFrame) -> DataFrame:
     )
 
 
+def pollster_herding_from(polls: DataFrame, *, days: int = FINAL_WEEK_DAYS, min_polls: int = 2) -> DataFrame:
+    """Per source, whether its polls keep closer to others' recent polls than sampling error allows.
+
+    A poll's deviation is its spread minus the mean of other sources' polls of the same contest and state
+    that ended in the ``days`` before. Honest samples deviate at least by their sampling error, so a
+    ``ratio`` of the observed to the expected sd clearly below 1 is a sign of adjusted or withheld results. Sources with
+    ``min_polls`` such polls are listed.
+    """
+    place = ["contest_id", "state"]
+    current = current_valid_releases(polls).select(*place, "pollster_id", "enddate", "spread", "samplesize")
+    current = current.withColumn("v", (F.lit(1.0) - F.col("spread") * F.col("spread")) / F.col("samplesize"))
+    others = recent_totals_of_others(current, place, "pollster_id", "enddate", days, ["spread", "v"])
+    n = F.col("others")
+    others = others.select(
+        *place, "pollster_id", "enddate", (F.col("spread") / n).alias("_mean"), (F.greatest("v", F.lit(0.0)) / (n * n)).alias("_v")
+    )
+    scored = current.join(others, on=[*place, "pollster_id", "enddate"]).select(
+        "pollster_id", (F.col("spread") - F.col("_mean")).alias("deviation"), (F.col("v") + F.col("_v")).alias("variance")
+    )
+    sources = scored.groupBy("pollster_id").agg(
+        F.count(F.lit(1)).alias("n_polls"),
+        F.avg("deviation").alias("mean_deviation"),
+        F.stddev_samp("deviation").alias("observed_sd"),
+        F.sqrt(F.avg("variance")).alias("expected_sd"),
+    )
+    return sources.filter(F.col("n_polls") >= min_polls).withColumn(
+        "ratio", F.try_divide(F.col("observed_sd"), F.col("expected_sd"))
+    )
+
+
 def national_forecast_history(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return national_forecast_history_from(
         read_table(spark, data_dir, "polls"), read_table(spark, data_dir, "contests"), **settings
@@ -90,3 +121,7 @@ def national_forecast_history(spark: SparkSession, data_dir: str, **settings) ->
 
 def non_overlapping_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return non_overlapping_polls_from(read_table(spark, data_dir, "polls"))
+
+
+def pollster_herding(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return pollster_herding_from(read_table(spark, data_dir, "polls"), **settings)

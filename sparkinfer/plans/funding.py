@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkinfer.functions.stats import Z_975
 from sparkinfer.operators import association
+from sparkinfer.operators.discoveries import with_q_values
 from sparkinfer.operators.relational import columns_matching, trim_fold
 from sparkinfer.operators.stratified import common_odds_ratio
 from sparkinfer.sources.releases import check_funding_rounds
@@ -165,6 +166,53 @@ def funding_adjusted_odds_ratio_from(rounds: DataFrame) -> DataFrame:
     )
 
 
+def funding_gap_decomposition_from(rounds: DataFrame) -> DataFrame:
+    """Per funder, how much of the gap in award rate comes from the choice of disciplines.
+
+    ``gap`` is group a's award rate minus group b's. ``choice_part`` is what a gains by applying more in
+    disciplines where awards are frequent, ``rate_part`` what it gains within disciplines; they add up to the
+    gap. Where only one group applied, the other's rate is taken to be the same. Only consistent
+    rounds count, and funders with applications from both groups.
+
+    Both parts are weighted sums of per-discipline rates, so one aggregate over the disciplines
+    gives them without joining the funder's totals back.
+    """
+    strata = _totals(check_funding_rounds(rounds).filter("valid"), ["funder", "discipline_key"])
+    n_a, n_b = F.col("yes_a") + F.col("no_a"), F.col("yes_b") + F.col("no_b")
+    rated = association.group_rates(strata).filter(n_a + n_b > 0)
+    rate_a, rate_b = F.coalesce("rate_a", "rate_b"), F.coalesce("rate_b", "rate_a")
+    middle, half_gap = (rate_a + rate_b) / 2, (rate_a - rate_b) / 2
+    funders = rated.groupBy("funder").agg(
+        F.count(F.lit(1)).alias("n_disciplines"),
+        *[F.sum(c).alias(c) for c in association.CELLS],
+        *[F.sum(n * middle).alias(f"_middle_{g}") for g, n in (("a", n_a), ("b", n_b))],
+        *[F.sum(n * half_gap).alias(f"_half_{g}") for g, n in (("a", n_a), ("b", n_b))],
+    )
+    return funders.filter((n_a > 0) & (n_b > 0)).select(
+        "funder",
+        "n_disciplines",
+        (F.col("yes_a") / n_a - F.col("yes_b") / n_b).alias("gap"),
+        (F.col("_middle_a") / n_a - F.col("_middle_b") / n_b).alias("choice_part"),
+        (F.col("_half_a") / n_a + F.col("_half_b") / n_b).alias("rate_part"),
+    )
+
+
+def funding_gap_discoveries_from(rounds: DataFrame, *, rate: float = 0.05) -> DataFrame:
+    """The award test of every funder, year and discipline, with the gaps that hold up among all.
+
+    With thousands of tests, many have a small p-value by chance. ``discovery`` marks tests with a
+    ``q_value`` of at most ``rate``, the share of false ones to expect among the marked. Tables that can't be
+    tested, because a margin is empty, are left out. Only consistent rounds count.
+    """
+    keys = ["funder", "year", "discipline_key"]
+    totals = _totals(check_funding_rounds(rounds).filter("valid"), keys)
+    tested = association.odds_ratio(association.chi_squared(totals)).select(*keys, "chi2", "p_value", "odds_ratio")
+    judged = with_q_values(checkpoint_shared(tested), "p_value")
+    return judged.select(
+        *keys, "chi2", "p_value", "q_value", (F.col("q_value") <= F.lit(rate)).alias("discovery"), "odds_ratio"
+    )
+
+
 def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "funding_rounds")
 
@@ -224,3 +272,11 @@ def funding_association_by_funder_year(spark: SparkSession, data_dir: str) -> Da
 
 def funding_adjusted_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_adjusted_odds_ratio_from(_rounds(spark, data_dir))
+
+
+def funding_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_gap_decomposition_from(_rounds(spark, data_dir))
+
+
+def funding_gap_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_gap_discoveries_from(_rounds(spark, data_dir))

@@ -939,7 +939,86 @@ FROM scores
 """
 
 
+_VALID_ROUNDS = f"""(
+  SELECT r.*, c.discipline_key
+  FROM funding_rounds r JOIN ({VALIDATE_FUNDING_ROUNDS}) c USING (round_id) WHERE c.valid
+)"""
+
+FUNDING_GAP_DECOMPOSITION = f"""
+WITH d AS (
+  SELECT funder, discipline_key, sum(applications_a) AS n_a, sum(applications_b) AS n_b,
+         sum(awards_a) / nullif(sum(applications_a), 0) AS own_a, sum(awards_b) / nullif(sum(applications_b), 0) AS own_b
+  FROM {_VALID_ROUNDS} GROUP BY ALL HAVING sum(applications_a) + sum(applications_b) > 0
+),
+s AS (
+  SELECT *, coalesce(own_a, own_b) AS r_a, coalesce(own_b, own_a) AS r_b,
+         n_a / nullif(sum(n_a) OVER (PARTITION BY funder), 0) AS s_a,
+         n_b / nullif(sum(n_b) OVER (PARTITION BY funder), 0) AS s_b
+  FROM d
+)
+SELECT funder, count(*) AS n_disciplines, sum(s_a * r_a) - sum(s_b * r_b) AS gap,
+       sum((s_a - s_b) * (r_a + r_b) / 2) AS choice_part, sum((r_a - r_b) * (s_a + s_b) / 2) AS rate_part
+FROM s GROUP BY funder HAVING sum(n_a) > 0 AND sum(n_b) > 0
+"""
+
+FUNDING_GAP_DISCOVERIES = f"""
+WITH {_totals('funder, year, discipline_key', _VALID_ROUNDS)},
+ranked AS (
+  SELECT *, count(*) OVER () * p_value / row_number() OVER (ORDER BY p_value) AS value,
+         row_number() OVER (ORDER BY p_value) AS k
+  FROM final WHERE p_value IS NOT NULL
+),
+judged AS (
+  SELECT *, min(value) OVER (ORDER BY k DESC) AS q_value FROM ranked
+)
+SELECT funder, year, discipline_key, chi2, p_value, q_value, q_value <= 0.05e0 AS discovery, odds_ratio FROM judged
+"""
+
+FORECAST_CALIBRATION = f"""
+WITH p AS (
+  SELECT false AS with_bias, contest_id, state, p_carry FROM ({STATE_POSTERIORS})
+  UNION ALL SELECT true, contest_id, state, p_carry FROM ({STATE_POSTERIORS_WITH_BIAS})
+)
+SELECT with_bias, CAST(floor(p_carry * 10 + 0.5e0) AS INTEGER) AS bin, count(*) AS n, avg(p_carry) AS mean_p,
+       avg(CASE WHEN actual_a > actual_b THEN 1.0e0 ELSE 0.0e0 END) AS share_won
+FROM p JOIN ({CURRENT_OUTCOMES}) o USING (contest_id, state)
+WHERE p_carry IS NOT NULL AND actual_a <> actual_b GROUP BY ALL
+"""
+
+POLL_RELEASE_HISTORY = f"""
+WITH r AS (SELECT DISTINCT ON (poll_id, version) * FROM polls WHERE {_VALID}),
+h AS (
+  SELECT r.*, (SELECT min(published_at) FROM r later
+               WHERE later.poll_id = r.poll_id AND later.version > r.version) AS valid_to
+  FROM r
+)
+SELECT poll_id, version, contest_id, pollster_id, pollster, grade, state, startdate, enddate, samplesize,
+       {SPREAD} AS spread, published_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM h WHERE valid_to IS NULL OR valid_to > published_at
+"""
+
+POLLSTER_HERDING = f"""
+WITH r AS (
+  SELECT *, 4 * ((spread + 1) / 2) * (1 - (spread + 1) / 2) / samplesize AS v FROM ({INGEST_POLL_RELEASES})
+),
+s AS (
+  SELECT p.poll_id, p.pollster_id, any_value(p.spread) - avg(e.spread) AS deviation,
+         any_value(p.v) + sum(e.v) / (count(*) * count(*)) AS variance
+  FROM r p JOIN r e ON e.contest_id = p.contest_id AND e.state = p.state AND e.pollster_id <> p.pollster_id
+       AND e.enddate BETWEEN p.enddate - 8 AND p.enddate - 1
+  GROUP BY ALL
+)
+SELECT pollster_id, count(*) AS n_polls, avg(deviation) AS mean_deviation, stddev_samp(deviation) AS observed_sd,
+       sqrt(avg(variance)) AS expected_sd, stddev_samp(deviation) / nullif(sqrt(avg(variance)), 0) AS ratio
+FROM s GROUP BY pollster_id HAVING count(*) >= 2
+"""
+
 BY_QUERY: dict[str, str] = {
+    "funding_gap_decomposition": FUNDING_GAP_DECOMPOSITION,
+    "funding_gap_discoveries": FUNDING_GAP_DISCOVERIES,
+    "forecast_calibration": FORECAST_CALIBRATION,
+    "poll_release_history": POLL_RELEASE_HISTORY,
+    "pollster_herding": POLLSTER_HERDING,
     "national_forecast_history": NATIONAL_FORECAST_HISTORY,
     "non_overlapping_polls": NON_OVERLAPPING_POLLS,
     "house_corrected_state_averages": HOUSE_CORRECTED_STATE_AVERAGES,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from sparkinfer.plans import calibration, campaign, elections, feeds, funding
+from sparkinfer.plans import calibration, campaign, elections, feeds, funding, outlook
 from sparkinfer.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
-MODULES = (calibration, campaign, elections, feeds, funding)
+MODULES = (calibration, campaign, elections, feeds, funding, outlook)
 
 
 def _job(name: str):
