@@ -29,24 +29,26 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-PART = re.compile(r"[A-Za-z]{2,12}|[0-9]{1,4}")
 KINDS = ("assign", "access", "hex", "random")
 #: Characters of a long string; the last code stands for its start and any other character.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+PLAIN = ALPHABET.index("+")  # letters and digits come before
 START = len(ALPHABET)
 CODES = np.full(256, START, np.int64)
 CODES[list(ALPHABET.encode())] = range(START)
 STATES = START + 1
 #: How much likelier, in natural logarithms, a string must be as a random one.
 MARGIN = 15.0
-#: Pairs that the overall frequency of a character counts for.
+#: Pairs that the overall frequency of a character counts for: so many, and a share of those seen.
 BACKING = 5.0
+LEANING = 0.1
 #: Random strings drawn in each encoding, and how many times fewer in hexadecimal: its few characters
 #: would otherwise crowd out the others' pairs, and its long runs have a known form anyway.
 DRAWN = 16_000
 FEWER_HEX = 8
-#: Characters at a text's start whose words make up names.
-NAMING = 120
+#: Longest word that names are made up of, and characters of short texts that are counted together.
+LONGEST_WORD = 12
+AT_ONCE = 1 << 18
 MASK = "[secret]"
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -123,38 +125,86 @@ def _collected(parts: DataFrame) -> np.ndarray:
     return counts.reshape(2, STATES, STATES)
 
 
-def composed_names(text: str) -> list[str]:
-    """Names, constants, paths and the like from the first words of ``text``.
+def name_pairs(texts: list[str]) -> np.ndarray:
+    """Character pairs of the names that can be composed of all words in ``texts``.
 
-    They show what such strings look like in a corpus that has few of them.
+    Each run of words without punctuation gives names in the usual styles: like_this, LIKE_THIS, like-this,
+    like/this, like.this and LikeThis. They show what names look like in a corpus that has few of them. The names
+    themselves aren't built: their pairs follow from the pairs within words, those across the gap between
+    two words, and the first characters of runs. Words of over ``LONGEST_WORD`` characters may be random and don't count.
     """
-    parts = PART.findall(text[:NAMING])
-    if len(parts) < 3:
-        return []
-    lower, capital = [x.lower() for x in parts], "".join(x.capitalize() for x in parts)
-    constant, acronym = "_".join(lower).upper(), parts[0].upper() + capital[len(parts[0]) :]
-    return ["_".join(lower), constant, "-".join(parts), "/".join(parts), ".".join(parts), capital, acronym]
+    data = np.frombuffer("\n".join(texts).encode("latin-1", "replace"), np.uint8)
+    codes = CODES[data]
+    at = np.flatnonzero(codes < PLAIN)
+    opens = np.diff(at, prepend=-2) > 1
+    lengths = np.diff(np.append(np.flatnonzero(opens), len(at)))
+    short = np.repeat(lengths <= LONGEST_WORD, lengths)
+    at, opens = at[short], opens[short]
+    if not len(at):
+        return np.zeros(STATES * STATES, np.int64)
+    letters = codes[at]
+    pair = letters[:-1] * STATES + letters[1:]
+    # Words belong to one name if a single character, which is a space, lies between them.
+    joined = (np.diff(at) == 2) & (data[at[1:] - 1] == ord(" "))
+    inside = ~opens[1:]
+
+    def counted(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(pair[chosen], minlength=STATES * STATES).reshape(STATES, STATES)
+
+    leading = inside & opens[:-1]
+    first, later, across = counted(leading), counted(inside & ~leading), counted(joined)
+    begins = np.bincount(letters[np.append(True, ~inside & ~joined)], minlength=STATES)
+    return _styled(first, later, across, begins).reshape(-1)
+
+
+def _styled(first: np.ndarray, later: np.ndarray, across: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Pairs of the names in every style, from those of a word's first two characters, of later ones and across gaps."""
+    same = np.arange(STATES)
+    lower, upper = same.copy(), same.copy()
+    lower[:26], upper[26:52] = same[26:52], same[:26]
+    total = np.zeros((STATES, STATES), np.int64)
+
+    def add(pairs: np.ndarray, before: np.ndarray, after: np.ndarray) -> None:
+        np.add.at(total, (before[:, None], after[None, :]), pairs)
+
+    for separator, case in (("_", lower), ("_", upper), ("-", same), ("/", same), (".", same)):
+        add(first + later, case, case)
+        between = ALPHABET.index(separator)
+        np.add.at(total[:, between], case, across.sum(1))
+        np.add.at(total[between], case, across.sum(0))
+        np.add.at(total[START], case, begins)
+    add(first, upper, lower)
+    add(later, lower, lower)
+    add(across, lower, upper)
+    np.add.at(total[START], upper, begins)
+    return total
 
 
 def _ordinary_pairs(docs: DataFrame, ratios: np.ndarray | None = None) -> np.ndarray:
-    """Character pairs of composed names and of the long strings without a known form.
+    """Character pairs of the long strings without a known form, and of the names that all words make up.
 
-    With ``ratios``, strings that are likelier random are left out.
+    With ``ratios``, strings that are likelier random are left out, and names aren't counted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, STATES * STATES), np.int64)
         for batch in batches:
-            found = []
+            found, waiting, size = [], [], 0
             for text in batch["text"].to_pylist():
                 text = text or ""
                 strings = (text[start:end] for start, end in _other_strings(text, known_spans(text)))
                 found += [x for x in strings if ratios is None or _evidence(x, ratios) <= 0]
-                found += composed_names(text)
+                if ratios is None:
+                    waiting.append(text)
+                    size += len(text)
+                if size >= AT_ONCE:
+                    counts[1] += name_pairs(waiting)
+                    waiting, size = [], 0
             counts[0] += _pairs(found)
+            counts[1] += name_pairs(waiting)
         yield _sparse(counts)
 
-    return _collected(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long"))[0]
+    return _collected(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long"))
 
 
 def corpus_pair_counts(docs: DataFrame) -> np.ndarray:
@@ -164,20 +214,24 @@ def corpus_pair_counts(docs: DataFrame) -> np.ndarray:
     count leaves them out: a corpus with many tokens would otherwise take them for ordinary.
     """
     drawn = _pairs(random_samples()).reshape(STATES, STATES)
-    first = log_ratios(np.stack([_ordinary_pairs(docs), drawn]))
-    return np.stack([_ordinary_pairs(docs, first), drawn])
+    strings, names = _ordinary_pairs(docs)
+    first = log_ratios(np.stack([strings + names, drawn]))
+    return np.stack([_ordinary_pairs(docs, first)[0] + names, drawn])
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
     """For each pair, how much likelier random strings continue that way (natural logarithm).
 
-    Pairs with a rare first character lean on how often the second one occurs at all. A character
+    Every chance leans a little on how often the second character occurs at all, and more so after a rare
+    first one. A few pairs that the samples lack, as in words of another language, then prove nothing. A character
     that follows itself is no sign of a random string: rulers and padding consist of such pairs.
     """
     counts = counts[:, :, :START]
     alone = counts.sum(1, keepdims=True) + 0.5
     alone = alone / alone.sum(2, keepdims=True)
-    chances = np.log((counts + BACKING * alone) / (counts.sum(2, keepdims=True) + BACKING))
+    seen = counts.sum(2, keepdims=True)
+    backing = BACKING + LEANING * seen
+    chances = np.log((counts + backing * alone) / (seen + backing))
     ratios = chances[1] - chances[0]
     same = np.arange(START)
     ratios[same, same] = np.minimum(ratios[same, same], 0)
