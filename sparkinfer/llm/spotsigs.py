@@ -34,9 +34,10 @@ BETWEEN = r"[\x00-/:-@\[-`{-\x7F]+"
 MARK = "\x01"
 MARKED = rf"{MARK}[^ ]+ "
 CONTENT = rf"[^{MARK} ][^ ]* "
-#: An anchor with its chain, matched without moving past the anchor.
-SPOT = f"(?=({MARKED}(?:{MARKED})*+{CONTENT}(?:{MARKED})*+{CONTENT})){MARK}"
-SKIPPED = f"(?<= ){MARKED}"
+ANCHOR_RUN = f"(?:{MARKED})++"
+#: Anchors in a row with the next two content words. Matching moves past the row even where these are missing, so
+#: every word is read a fixed number of times.
+SPOTS = f"(?:(?=({ANCHOR_RUN}{CONTENT}(?:{MARKED})*+{CONTENT}))|(?={MARK})){ANCHOR_RUN}"
 
 
 def any_of(words: list[str]) -> str:
@@ -55,11 +56,17 @@ def spot_signatures(text: Column) -> Column:
     """
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), BETWEEN, " ")), F.lit(" "))
     marked = F.regexp_replace(words, f"(?<= )(?={any_of(ANCHORS)} )", MARK)
-    spots = F.regexp_extract_all(marked, F.lit(SPOT), F.lit(1))
+    spots = F.filter(F.regexp_extract_all(marked, F.lit(SPOTS), F.lit(1)), lambda spot: spot != "")
     whole = F.when(F.length(words) > 2, F.array(F.hash(words))).otherwise(F.array().cast("array<int>"))
 
+    def of_row(spot: Column) -> Column:
+        """One hash for each different anchor of a row; all of them have the same two content words."""
+        anchors = F.array_distinct(F.split(F.trim(F.regexp_extract(spot, ANCHOR_RUN, 0)), " "))
+        content = F.array(F.regexp_replace(spot, MARKED, ""))
+        return F.flatten(F.transform(content, lambda c: F.transform(anchors, lambda a: F.hash(F.concat(a, F.lit(" "), c)))))
+
     def hashes(found: Column) -> Column:
-        each = F.transform(found, lambda spot: F.hash(F.regexp_replace(spot, SKIPPED, "")))
+        each = F.flatten(F.transform(found, of_row))
         return F.when(F.size(found) > 0, F.array_sort(F.array_distinct(each))).otherwise(whole)
 
     # An array of one element gives the spots a name, so that they are extracted once.
