@@ -18,9 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkinfer.plans import calibration, campaign, elections, feeds, funding, learning
+from sparkinfer.plans import calibration, campaign, elections, feeds, funding, learning, outlook
 
-PLAN_MODULES = (calibration, campaign, elections, feeds, funding, learning)
+PLAN_MODULES = (calibration, campaign, elections, feeds, funding, learning, outlook)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
