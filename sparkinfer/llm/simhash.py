@@ -115,7 +115,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     one = one.withColumnRenamed("fingerprint", "low")
     other = other.withColumnRenamed("fingerprint", "high")
     close = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)
-    return one.join(other, (one.key == other.key) & close).select("low", "high").distinct()
+    # A fingerprint has dozens of keys, which Spark's size estimate leaves out: it would broadcast far too many rows.
+    return one.hint("merge").join(other, (one.key == other.key) & close).select("low", "high").distinct()
 
 
 def near_duplicate_groups(
