@@ -7,7 +7,7 @@ table read back from storage. The quality jobs report on the raw feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkinfer.operators.relational import bounded_broadcast, trim_fold
@@ -131,12 +131,15 @@ def poll_validation_summary_from(polls: DataFrame) -> DataFrame:
 def poll_revision_changes_from(polls: DataFrame) -> DataFrame:
     """For every poll with more than one version: the change from first to latest release.
 
-    Both aggregation levels are keyed by poll_id, so one hash exchange on
-    poll_id serves them (copies collapse in the first level).
+    All steps are keyed by poll_id, so one hash exchange on poll_id serves them. Polls with a
+    single row leave first, so that the hash maps of the aggregates hold only polls that may be revised
+    (copies collapse in the first level).
     """
     cols = ["contest_id", "share_a", "share_b", "samplesize", "published_at"]
     releases_ = polls.select("poll_id", "version", *cols).repartition("poll_id")
-    one_per_version = releases_.groupBy("poll_id", "version").agg(
+    rows_of_poll = F.count(F.lit(1)).over(Window.partitionBy("poll_id"))
+    repeated = releases_.withColumn("_rows", rows_of_poll).filter(F.col("_rows") > 1)
+    one_per_version = repeated.groupBy("poll_id", "version").agg(
         *[F.first(c).alias(c) for c in cols]
     )
     spread = F.col("share_a") / F.lit(100.0) - F.col("share_b") / F.lit(100.0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkinfer import __main__ as cli
 from sparkinfer.operators import distribution, estimate
-from sparkinfer.plans import elections
+from sparkinfer.plans import elections, feeds
 from sparkinfer.sources.tables import read_table
 
 
@@ -31,6 +31,12 @@ def test_no_job_evaluates_python_per_row(spark, small_dir):
             assert "MapInPandas" not in plan, name
 
 
+def test_polls_with_one_row_leave_before_revisions_are_aggregated(spark, small_dir):
+    nodes = _plan(feeds.poll_revision_changes(spark, small_dir))
+    assert 0 < nodes.rfind("HashAggregate") < nodes.find("Window")  # plans print the last step first
+    assert nodes.count("Exchange ") == 1
+
+
 def _sorted_rows(df):
     def key(row):
         return tuple((v is None, str(v)) for v in row)
