@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,3 +189,24 @@ def test_streamed_national_estimate_follows_a_poll_that_moves(spark, tmp_path):
         assert got.keys() == expected.keys()
         for contest, (n, avg) in expected.items():
             assert got[contest] == (n, pytest.approx(avg))
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """Per folder written, how often its rows were shuffled on the way."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        found[path] = self._df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return found
+
+
+def test_publishing_shuffles_the_releases_once(spark, tmp_path, shuffles):
+    table = str(tmp_path / "current")
+    polls = _releases(spark, [(1, 1, 5, 50.0, 0), (1, 2, 6, 51.0, 1), (2, 1, 5, 48.0, 0)])
+    releases.publish_current_polls(spark, polls, table, str(tmp_path / "quarantine"))
+    assert shuffles[table] == 1
+    assert _current(spark, table) == {1: (2, 6, 51.0), 2: (1, 5, 48.0)}
