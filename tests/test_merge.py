@@ -210,3 +210,11 @@ def test_publishing_shuffles_the_releases_once(spark, tmp_path, shuffles):
     releases.publish_current_polls(spark, polls, table, str(tmp_path / "quarantine"))
     assert shuffles[table] == 1
     assert _current(spark, table) == {1: (2, 6, 51.0), 2: (1, 5, 48.0)}
+
+
+def test_merging_a_batch_does_not_shuffle_it(spark, tmp_path, shuffles):
+    table = str(tmp_path / "current")
+    batch = _releases(spark, [(1, 1, 5, 50.0, 0), (1, 2, 6, 51.0, 1), (1, 2, 6, 51.0, 1)])
+    releases.merge_releases(spark, table, str(tmp_path / "quarantine"), batch, 0)
+    assert shuffles[f"{table}-batches/batch=0"] == 0
+    assert _current(spark, table) == {1: (2, 6, 51.0)}
