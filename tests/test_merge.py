@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from sparkinfer.operators.relational import latest_row_per_key
 from sparkinfer.sources import batches, releases
-from sparkinfer.sources.tables import OUTCOMES_SCHEMA, POLLS_SCHEMA
+from sparkinfer.sources.tables import OUTCOMES_SCHEMA, POLLS_SCHEMA, read_table
+from sparkinfer.streaming import releases as streams
 
 # Made-up releases for the test: (poll_id, version, contest_id, share_a, published day).
 BASE = datetime.datetime(2024, 1, 1)
@@ -218,3 +219,11 @@ def test_merging_a_batch_does_not_shuffle_it(spark, tmp_path, shuffles):
     releases.merge_releases(spark, table, str(tmp_path / "quarantine"), batch, 0)
     assert shuffles[f"{table}-batches/batch=0"] == 0
     assert _current(spark, table) == {1: (2, 6, 51.0)}
+
+
+def test_a_stream_stores_releases_without_a_further_shuffle(spark, tmp_path, small_dir, shuffles):
+    _releases(spark, [(1, 1, 5, 50.0, 0), (2, 1, 6, 51.0, 1)]).write.parquet(str(tmp_path / "feed"))
+    stream = streams.read_release_stream(spark, str(tmp_path / "feed"))
+    state, output = str(tmp_path / "state"), str(tmp_path / "output")
+    streams.latest_polls_stream(stream, read_table(spark, small_dir, "contests"), state, output, str(tmp_path / "progress"))
+    assert shuffles[f"{state}/batch=0"] == 0
