@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hangs its larger neighbours, then its smaller ones, on the smallest node it knows,
     until nothing moves. The rounds grow with the logarithm of the graph's width. Both
     steps are a grouped minimum joined back to the edges, so a node with very many
-    neighbours is combined before the shuffle and its join can be split.
+    neighbours is combined before the shuffle and its join can be split. No join broadcasts a side:
+    Spark would judge edges by the size of their compressed files, and each broadcast stays on the driver for a while.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(edges.distinct(), "components")
@@ -43,7 +44,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     return (
-        both.join(least, "a")
+        both.join(least.hint("merge"), "a")
         .where("b > a")
         .select(F.col("b").alias("a"), F.col("least").alias("b"))
         .distinct()
@@ -52,5 +53,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()

@@ -135,13 +135,14 @@ def near_duplicate_groups(
         prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash"
     )
     links = fingerprint_links(nodes, max_bits)
-    low = nodes.select(F.col("fingerprint").alias("low"), F.col("node").alias("a"))
-    high = nodes.select(F.col("fingerprint").alias("high"), F.col("node").alias("b"))
+    # Fingerprints grow with the documents, but their files are small: without hints Spark broadcasts millions of them.
+    low = nodes.select(F.col("fingerprint").alias("low"), F.col("node").alias("a")).hint("merge")
+    high = nodes.select(F.col("fingerprint").alias("high"), F.col("node").alias("b")).hint("merge")
     components = connected_components(links.join(low, "low").join(high, "high").select("a", "b"))
-    groups = nodes.join(components, "node", "left").select(
+    groups = nodes.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(groups, "fingerprint", "left").select(
+    return prints.join(groups.hint("merge"), "fingerprint", "left").select(
         "doc_id",
         "fingerprint",
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
