@@ -10,6 +10,8 @@ joining its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -29,28 +31,75 @@ REMEMBERED_WORDS = 300_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+MARKS = "!#$%&*+,-./:;=?"
+#: Western European letters with marks behind them, as most words are.
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
+
+
 class WordEncoder:
     """Token ids of texts, encoded word by word, with frequent words remembered.
 
     Right for tokenizers that split at white space and drop it, so that no token
     spans two words. Ids are packed as little-endian unsigned 32-bit numbers.
+
+    Normalising and splitting a word takes most of the time of encoding it. If the tokenizer replaces
+    letter by letter and parts letters from the marks behind them, such words go straight to its model.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = self._replaced_letters()
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def _split(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _replaced_letters(self) -> dict[int, str] | None:
+        """What the model gets for each letter, or None if that depends on the letters and marks around it."""
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if not self.tokenizer.pre_tokenizer or any(re.fullmatch(f"[{LETTERS}{re.escape(MARKS)}]+", t) for t in added):
+            return None
+        letters = {ord(c): "".join(self._split(c)) for c in LETTERS}
+        alone = self._split(LETTERS) == [LETTERS.translate(letters)]
+        parted = all(self._split(f"{c}{MARKS}") == [letters[ord(c)], MARKS] for c in LETTERS)
+        return letters if alone and parted else None
+
+    def _encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        others, parts = [], {}
+        for word in words:
+            text = word.decode()
+            plain = PLAIN_WORD.fullmatch(text) if self.letters else None
+            if not plain:
+                others.append(text)
+                continue
+            ids = b""
+            for part in plain.groups():
+                part = part.translate(self.letters)
+                if part not in parts:
+                    parts[part] = _packed([token.id for token in self.model.tokenize(part)]) if part else b""
+                ids += parts[part]
+            yield word, ids
+        codes = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        yield from ((text.encode(), _packed(code.ids)) for text, code in zip(others, codes))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
-        new = [word for word in set().union(*split) if word not in self.known]
-        codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        extra = {w: b"".join(i.to_bytes(4, "little") for i in code.ids) for w, code in zip(new, codes)}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(extra)
-            extra = {}
-        find = self.known.__getitem__ if not extra else lambda w: extra.get(w) or self.known.get(w, b"")
-        for words in split:
-            yield b"".join(map(find, words))
+        new = set().union(*split).difference(self.known)
+        full = len(self.known) >= REMEMBERED_WORDS
+        self.known.update(self._encode_words(new))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if full:
+            for word in new:
+                del self.known[word]
+        return found
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
