@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkinfer.operators import relational
 from sparkinfer.operators.relational import latest_row_per_key
 from sparkinfer.sources import batches, releases
 from sparkinfer.sources.tables import OUTCOMES_SCHEMA, POLLS_SCHEMA, read_table
@@ -227,3 +228,29 @@ def test_a_stream_stores_releases_without_a_further_shuffle(spark, tmp_path, sma
     state, output = str(tmp_path / "state"), str(tmp_path / "output")
     streams.latest_polls_stream(stream, read_table(spark, small_dir, "contests"), state, output, str(tmp_path / "progress"))
     assert shuffles[f"{state}/batch=0"] == 0
+
+
+def test_only_polls_with_several_releases_are_compared(spark, tmp_path, monkeypatch):
+    compared, latest = [], relational.latest_row_per_key
+
+    def compare(rows, *args):
+        compared.append(sorted(r["poll_id"] for r in rows.collect()))
+        return latest(rows, *args)
+
+    monkeypatch.setattr(relational, "latest_row_per_key", compare)
+    table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
+    first = _releases(spark, [(i, 1, i % 3, 50.0, 0) for i in range(40)])
+    releases.merge_releases(spark, table, quarantine, first, 0)
+    releases.merge_releases(spark, table, quarantine, _releases(spark, [(7, 2, 5, 51.0, 1), (50, 1, 5, 48.0, 1)]), 1)
+    assert _current(spark, table) == {i: (1, i % 3, 50.0) for i in range(40)} | {7: (2, 5, 51.0), 50: (1, 5, 48.0)}
+    assert compared == [[7, 7]]
+
+
+def test_latest_rows_of_stored_keys(spark):
+    rows = [(k % 50 if k % 7 else None, k % 3, k) for k in range(90)]
+    table = spark.createDataFrame(rows, "a long, b long, v long")
+    want = {}
+    for a, b, v in rows:
+        want[a, b] = max(v, want.get((a, b), v))
+    found = relational.latest_row_per_stored_key(table, ("a", "b"), [F.col("v").desc()]).collect()
+    assert len(found) == len(want) and {(r.a, r.b): r.v for r in found} == want
