@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from sparkinfer.operators import relational
 from sparkinfer.operators.relational import latest_row_per_key
+from sparkinfer.plans import elections
 from sparkinfer.sources import batches, releases
 from sparkinfer.sources.tables import OUTCOMES_SCHEMA, POLLS_SCHEMA, read_table
 from sparkinfer.streaming import releases as streams
@@ -254,3 +255,18 @@ def test_latest_rows_of_stored_keys(spark):
         want[a, b] = max(v, want.get((a, b), v))
     found = relational.latest_row_per_stored_key(table, ("a", "b"), [F.col("v").desc()]).collect()
     assert len(found) == len(want) and {(r.a, r.b): r.v for r in found} == want
+
+
+def test_a_streamed_estimate_looks_for_the_latest_releases_once(spark, tmp_path, small_dir, monkeypatch):
+    contests = read_table(spark, small_dir, "contests")
+    contest, election = contests.select("contest_id", "election_date").first()
+    polls = _national(spark, [(1, 1, contest, "P1", 50.0, 0), (1, 2, contest, "P1", 52.0, 1), (2, 1, contest, "P2", 48.0, 0)])
+    polls = polls.withColumn("enddate", F.lit(election)).withColumn("startdate", F.lit(election))
+    polls.write.parquet(str(tmp_path / "feed"))
+    expected = elections.national_lead_probability_from(polls, contests).collect()
+    monkeypatch.setattr(elections, "current_polls", None)
+    stream = streams.read_release_stream(spark, str(tmp_path / "feed"))
+    output = str(tmp_path / "output")
+    streams.national_estimate_stream(stream, contests, str(tmp_path / "state"), output, str(tmp_path / "progress"))
+    assert streams.read_derived(spark, output, streams.NATIONAL_ESTIMATE).collect() == expected
+    assert expected[0]["n"] == 2
