@@ -52,6 +52,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.letters = self._replaced_letters()
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # letters or marks alone, which more words share
 
     def _split(self, text: str) -> list[str]:
         if self.tokenizer.normalizer:
@@ -69,7 +70,9 @@ class WordEncoder:
         return letters if alone and parted else None
 
     def _encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        others, parts = [], {}
+        others, parts = [], self.parts
+        if len(parts) >= REMEMBERED_WORDS:
+            parts.clear()
         for word in words:
             text = word.decode()
             plain = PLAIN_WORD.fullmatch(text) if self.letters else None
