@@ -207,6 +207,19 @@ def shuffles(monkeypatch):
     return found
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """Per folder written, the plan of its rows."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        found[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return found
+
+
 def test_publishing_shuffles_the_releases_once(spark, tmp_path, shuffles):
     table = str(tmp_path / "current")
     polls = _releases(spark, [(1, 1, 5, 50.0, 0), (1, 2, 6, 51.0, 1), (2, 1, 5, 48.0, 0)])
@@ -231,6 +244,16 @@ def test_a_stream_stores_releases_without_a_further_shuffle(spark, tmp_path, sma
     assert shuffles[f"{state}/batch=0"] == 0
 
 
+def test_a_stream_goes_through_new_releases_once_per_table(spark, tmp_path, small_dir, plans):
+    _releases(spark, [(1, 1, 5, 50.0, 0), (2, 1, 6, 51.0, 1)]).write.parquet(str(tmp_path / "feed"))
+    stream = streams.read_release_stream(spark, str(tmp_path / "feed"))
+    state, output = str(tmp_path / "state"), str(tmp_path / "output")
+    contests = read_table(spark, small_dir, "contests")
+    streams.national_estimate_stream(stream, contests, state, output, str(tmp_path / "progress"))
+    assert plans[f"{state}/batch=0"].count("Scan ExistingRDD[poll_id") == 1
+    assert plans[f"{output}/batch=0"].count("Scan ExistingRDD[poll_id") == 0
+
+
 def test_only_polls_with_several_releases_are_compared(spark, tmp_path, monkeypatch):
     compared, latest = [], relational.latest_row_per_key
 
