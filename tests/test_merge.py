@@ -254,6 +254,32 @@ def test_a_stream_goes_through_new_releases_once_per_table(spark, tmp_path, smal
     assert plans[f"{output}/batch=0"].count("Scan ExistingRDD[poll_id") == 0
 
 
+def test_a_stream_reads_only_the_columns_it_needs(spark, tmp_path, small_dir, monkeypatch):
+    _releases(spark, [(1, 1, 5, 50.0, 0), (2, 1, 6, 51.0, 1)]).write.parquet(str(tmp_path / "feed"))
+    read = []
+
+    def handle(batch, *args):
+        read.append(set(batch.columns))
+
+    run = streams._run
+    monkeypatch.setattr(streams, "_run", lambda stream, checkpoint, _: run(stream, checkpoint, handle))
+    stream = streams.read_release_stream(spark, str(tmp_path / "feed"))
+    folders = [str(tmp_path / name) for name in ("state", "output", "progress")]
+    streams.latest_polls_stream(stream, read_table(spark, small_dir, "contests"), *folders)
+    assert read == [set(streams.ESTIMATE_COLUMNS)]
+
+
+def test_buckets_of_few_many_and_missing_keys(spark):
+    def expected(rows):
+        return {b for (b,) in rows.select(batches.bucket_of("k")).collect()}
+
+    few = spark.createDataFrame([(None,), (3,), (3,)], "k long")
+    hot = spark.range(5000).select(F.when(F.col("id") < 4900, 7).otherwise(F.col("id")).alias("k")).coalesce(1)
+    for rows in (few, few.limit(0), hot, spark.range(5000).select(F.col("id").alias("k"))):
+        found = streams._buckets(rows, "k")
+        assert len(found) == len(set(found)) and set(found) == expected(rows)
+
+
 def test_only_polls_with_several_releases_are_compared(spark, tmp_path, monkeypatch):
     compared, latest = [], relational.latest_row_per_key
 
