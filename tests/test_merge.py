@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -280,6 +281,22 @@ def test_buckets_of_few_many_and_missing_keys(spark):
         assert len(found) == len(set(found)) and set(found) == expected(rows)
 
 
+def test_streamed_daily_counts_look_for_repeats_once(spark, tmp_path, plans):
+    state, output, progress = (str(tmp_path / name) for name in ("state", "output", "progress"))
+    # Poll 3 has no version. The first release of poll 1 is later published again, for another contest.
+    first = [(1, 1, 5, 50.0, 0), (1, 1, 5, 50.0, 0), (2, 1, 5, 48.0, 0), (3, None, 5, 47.0, 1), (3, None, 5, 47.0, 2)]
+    second = [(1, 1, 6, 50.0, 3), (2, 2, 5, 49.0, 4), (2, 1, 5, 48.0, 0)]
+    third = [(4, 1, 5, 44.0, 4)]
+    for i, rows in enumerate((first, second, third)):
+        _releases(spark, rows).coalesce(1).write.parquet(str(tmp_path / "feed" / f"chunk_{i}"))
+        stream = streams.read_release_stream(spark, str(tmp_path / "feed" / "chunk_*"))
+        streams.daily_release_counts_stream(stream, state, output, progress)
+    found = streams.read_derived(spark, output, streams.DAILY_COUNTS).collect()
+    counts = {(r.contest_id, r.day.day): (r.n_releases, r.n_revisions, r.n_late) for r in found}
+    assert counts == {(5, 1): (1, 0, 1), (5, 3): (1, 0, 1), (5, 5): (2, 1, 2), (6, 4): (1, 0, 1)}
+    assert not re.search(r"hashpartitioning\(poll_id\S+ version\S+ \d+\), ENSURE", plans[f"{output}/batch=1"])
+
+
 def test_only_polls_with_several_releases_are_compared(spark, tmp_path, monkeypatch):
     compared, latest = [], relational.latest_row_per_key
 
